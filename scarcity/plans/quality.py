@@ -118,7 +118,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null foreign key has no parent row."""
     return child.where(F.col(key).isNotNull()).join(
         parent.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti"
-    )
+    ).select(*child.columns)
 
 
 def width_violations(tables: Mapping[str, DataFrame], widths: Mapping[str, Mapping[str, int]] = WIDTHS) -> DataFrame:
