@@ -335,3 +335,165 @@ def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             "raw_drug_shortages": staging.flatten_notices(raw.notices),
         }
     )
+
+
+# ---------------------------------------------------------------- stored tables and pipelines
+
+
+def _store(spark: SparkSession, store_root: str | None):
+    from scarcity.sources.store import SnapshotStore, default_store_root
+
+    return SnapshotStore(spark, store_root or default_store_root(spark))
+
+
+def _stage(spark: SparkSession, store_root: str | None, table: str, df: DataFrame) -> DataFrame:
+    """Write a staged table as a committed snapshot and return it read back."""
+    from scarcity.schemas import RAW_NDC_WIDE, STAGED_TABLES
+
+    store = _store(spark, store_root)
+    kind = f"stage_{table}"
+    store.publish(kind, {table: df})
+    schema = STAGED_TABLES.get(table, RAW_NDC_WIDE if table == "raw_ndc_wide" else None)
+    return store.read(kind, table, schema)
+
+
+def stage_products(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the product staging table (``raw_ndc``) and return it."""
+    return _stage(spark, store_root, "raw_ndc", flatten_products(spark, data_dir))
+
+
+def stage_packages(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the package staging table (``raw_ndc_packaging``) and return it."""
+    return _stage(spark, store_root, "raw_ndc_packaging", explode_packaging(spark, data_dir))
+
+
+def stage_notices(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the staged notice table (``raw_drug_shortages``) and return it."""
+    return _stage(spark, store_root, "raw_drug_shortages", flatten_shortage_notices(spark, data_dir))
+
+
+def stage_contacts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the contact staging table (``shortage_contacts``) and return it."""
+    return _stage(spark, store_root, "shortage_contacts", extract_contacts(spark, data_dir))
+
+
+def csv_staging_roundtrip(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage the notice table as CSV files and read them back under the
+    declared schema."""
+    from scarcity.schemas import RAW_DRUG_SHORTAGES
+    from scarcity.sources.csv_staging import read_csv, write_csv
+    from scarcity.sources.store import new_snapshot_id
+
+    store = _store(spark, store_root)
+    path = f"{store.root}/csv/{new_snapshot_id()}/raw_drug_shortages"
+    write_csv(flatten_shortage_notices(spark, data_dir), path)
+    return read_csv(spark, path, RAW_DRUG_SHORTAGES)
+
+
+def build_enriched_shortages(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Build E, store it as the current enriched table, publish the four report
+    views over it, and return it read back from the store."""
+    from scarcity.plans import refresh
+
+    raw = _raw(spark, data_dir)
+    E = refresh.build_enriched(
+        _store(spark, store_root),
+        staging.stage_notices(raw.notices),
+        staging.flatten_products(raw.products),
+        staging.explode_packaging(raw.products),
+    )
+    refresh.publish_views(E)
+    return E
+
+
+def full_refresh_snapshot(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Validate the four staged tables and publish them together, or not at all."""
+    from scarcity.plans import refresh
+
+    raw = _raw(spark, data_dir)
+    return refresh.full_refresh(_store(spark, store_root), raw.products, raw.notices).report
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage, validate, publish, enrich and publish views, in order."""
+    from scarcity.plans import refresh
+
+    raw = _raw(spark, data_dir)
+    return refresh.end_to_end(_store(spark, store_root), raw.products, raw.notices)
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the check suite on E and store one result row per metric."""
+    from scarcity.plans import refresh
+
+    E = enriched(spark, data_dir, with_products=False, numbered=True)
+    return refresh.run_quality_checks(_store(spark, store_root), E).results
+
+
+def ingest_shortage_envelopes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load landed shortage deliveries into typed records (see
+    :mod:`scarcity.sources.envelopes`) and return every loaded record."""
+    from scarcity.sources.envelopes import ingest
+
+    result = ingest(_raw(spark, data_dir).envelopes, "shortages", _store(spark, store_root))
+    return result.table("records")
+
+
+def ingest_ndc_envelopes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load landed catalogue deliveries into typed product records."""
+    from scarcity.sources.envelopes import ingest
+
+    result = ingest(_raw(spark, data_dir).envelopes, "ndc", _store(spark, store_root))
+    return result.table("records")
+
+
+def _notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw notice table read as a stream of arriving files."""
+    import os
+
+    from scarcity.schemas import SHORTAGE_NOTICES
+
+    path = f"{data_dir.rstrip('/')}/shortage_notices.parquet"
+    reader = spark.readStream.schema(SHORTAGE_NOTICES)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", "shortage_notices.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
+def stream_enrich_notices(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Enrich notices as they arrive, appending to the enriched store; returns
+    the appended rows once the available notices are processed."""
+    from scarcity.schemas import SHORTAGES_WITH_NDC
+    from scarcity.streaming import start_enrichment
+
+    raw = _raw(spark, data_dir)
+    store = _store(spark, store_root)
+    cat = enrich_plan.catalogue(staging.flatten_products(raw.products), staging.explode_packaging(raw.products))
+    sink = f"{store.root}/stream/enriched"
+    query = start_enrichment(_notice_stream(spark, data_dir), cat, sink, f"{store.root}/stream/_checkpoint_enriched")
+    query.awaitTermination()
+    fields = [f for f in SHORTAGES_WITH_NDC.fields if f.name != "shortage_id"]
+    from pyspark.sql import types as T
+
+    schema = T.StructType(fields + [T.StructField("received_at", T.TimestampType())])
+    return spark.read.schema(schema).parquet(sink)
+
+
+def stream_current_manufacturer_counts(
+    spark: SparkSession, data_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Keep current package and product counts per company up to date while
+    notices stream in; returns the counts after the available notices."""
+    from scarcity.streaming import start_company_counts
+    from scarcity.streaming.notices import COUNTS_KIND
+
+    raw = _raw(spark, data_dir)
+    store = _store(spark, store_root)
+    cat = enrich_plan.catalogue(
+        staging.flatten_products(raw.products), staging.explode_packaging(raw.products), with_products=False
+    )
+    query = start_company_counts(
+        _notice_stream(spark, data_dir), cat, store, f"{store.root}/stream/_checkpoint_counts"
+    )
+    query.awaitTermination()
+    return store.read(COUNTS_KIND, "counts")

@@ -108,7 +108,8 @@ def enrich(staged_notices: DataFrame, catalogue_df: DataFrame) -> DataFrame:
     right = catalogue_df.withColumn("_salt", F.lit(0).cast("long"))
     joined = left.join(right, ["package_ndc", "_salt"], "left").drop("_salt")
     head = ["shortage_id"] if "shortage_id" in joined.columns else []
-    return joined.select(*head, *[c for c in ENRICHED_COLUMNS if c in joined.columns])
+    tail = [c for c in joined.columns if c not in ENRICHED_COLUMNS and c != "shortage_id"]
+    return joined.select(*head, *[c for c in ENRICHED_COLUMNS if c in joined.columns], *tail)
 
 
 def enriched_from_raw(

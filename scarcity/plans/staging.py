@@ -57,9 +57,10 @@ def explode_packaging(products: DataFrame, wide: bool = False) -> DataFrame:
     return entries.select(*cols)
 
 
-def flatten_notices(notices: DataFrame) -> DataFrame:
+def flatten_notices(notices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged notice columns without the id: the presentation text is the
-    staged dosage form and ``reason`` is always null."""
+    staged dosage form and ``reason`` is always null. ``keep`` carries extra
+    source columns through unchanged."""
     return notices.select(
         blank_to_null("package_ndc").alias("package_ndc"),
         blank_to_null("generic_name").alias("generic_name"),
@@ -70,6 +71,7 @@ def flatten_notices(notices: DataFrame) -> DataFrame:
         blank_to_null("update_date").alias("update_date"),
         blank_to_null("presentation").alias("dosage_form"),
         F.lit(None).cast("string").alias("reason"),
+        *keep,
     )
 
 
