@@ -35,28 +35,38 @@ def enriched(
 # ---------------------------------------------------------------- staging
 
 
-def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.flatten_products(_raw(spark, data_dir).products)
+def flatten_products(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage catalogue records as the product table ``raw_ndc``: write it and
+    return it read back."""
+    return _stage(spark, store_root, "raw_ndc", staging.flatten_products(_raw(spark, data_dir).products))
 
 
 def flatten_products_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.flatten_products(_raw(spark, data_dir).products, wide=True)
 
 
-def explode_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.explode_packaging(_raw(spark, data_dir).products)
+def explode_packaging(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage package entries as ``raw_ndc_packaging``: write it and return it
+    read back."""
+    return _stage(
+        spark, store_root, "raw_ndc_packaging", staging.explode_packaging(_raw(spark, data_dir).products)
+    )
 
 
-def flatten_shortage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_notices(_raw(spark, data_dir).notices)
+def flatten_shortage_notices(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage notices as the numbered notice table ``raw_drug_shortages``: write
+    it and return it read back."""
+    return _stage(spark, store_root, "raw_drug_shortages", staging.stage_notices(_raw(spark, data_dir).notices))
 
 
 def shortage_notices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.notices_wide(_raw(spark, data_dir).notices)
 
 
-def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.extract_contacts(_raw(spark, data_dir).notices)
+def extract_contacts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage notice contacts as ``shortage_contacts``: write it and return it
+    read back."""
+    return _stage(spark, store_root, "shortage_contacts", staging.extract_contacts(_raw(spark, data_dir).notices))
 
 
 def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,26 +367,6 @@ def _stage(spark: SparkSession, store_root: str | None, table: str, df: DataFram
     return store.read(kind, table, schema)
 
 
-def stage_products(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write the product staging table (``raw_ndc``) and return it."""
-    return _stage(spark, store_root, "raw_ndc", flatten_products(spark, data_dir))
-
-
-def stage_packages(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write the package staging table (``raw_ndc_packaging``) and return it."""
-    return _stage(spark, store_root, "raw_ndc_packaging", explode_packaging(spark, data_dir))
-
-
-def stage_notices(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write the staged notice table (``raw_drug_shortages``) and return it."""
-    return _stage(spark, store_root, "raw_drug_shortages", flatten_shortage_notices(spark, data_dir))
-
-
-def stage_contacts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write the contact staging table (``shortage_contacts``) and return it."""
-    return _stage(spark, store_root, "shortage_contacts", extract_contacts(spark, data_dir))
-
-
 def csv_staging_roundtrip(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Stage the notice table as CSV files and read them back under the
     declared schema."""
@@ -386,7 +376,7 @@ def csv_staging_roundtrip(spark: SparkSession, data_dir: str, store_root: str |
 
     store = _store(spark, store_root)
     path = f"{store.root}/csv/{new_snapshot_id()}/raw_drug_shortages"
-    write_csv(flatten_shortage_notices(spark, data_dir), path)
+    write_csv(staging.stage_notices(_raw(spark, data_dir).notices), path)
     return read_csv(spark, path, RAW_DRUG_SHORTAGES)
 
 
