@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 
-def case_insensitive_groups(
-    df: DataFrame, name_cols: Sequence[str], other_keys: Sequence[str] = ()
-) -> tuple[GroupedData, list[Column]]:
-    """Group by the lower-cased ``name_cols`` (plus ``other_keys`` exactly) and
-    return the grouping together with the aggregates that show each name as its
-    smallest spelling in the group, in binary order."""
-    keyed = df
-    for c in name_cols:
-        keyed = keyed.withColumn(f"_key_{c}", F.lower(F.col(c)))
-    grouped = keyed.groupBy(*other_keys, *[f"_key_{c}" for c in name_cols])
-    shown = [F.min(c).alias(c) for c in name_cols]
-    return grouped, shown
+def smallest_spelling(col: Column | str) -> Column:
+    """Aggregate: the smallest value of a text column in binary order.
+
+    Written as the minimum of the set of distinct values rather than ``min``:
+    a text ``min`` needs a sort-based aggregate over every input row, while a
+    set aggregate stays hash-based, and the set only holds the spellings of one
+    name (case variants), so it stays small however many rows the group has."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.array_min(F.collect_set(c))

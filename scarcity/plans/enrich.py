@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from scarcity.operators import keep_first
 from scarcity.plans.staging import explode_packaging, flatten_notices, flatten_products
 
-# Null package codes never match; spreading them over this many join buckets
-# keeps all of them from landing in the one task that hashes the null key.
-NULL_KEY_SPREAD = 64
-
 NOTICE_RENAMES = {
     "generic_name": "shortage_generic_name",
     "dosage_form": "shortage_dosage_form",
@@ -95,18 +91,18 @@ def catalogue(products: DataFrame, packages: DataFrame, with_products: bool = Tr
 def enrich(staged_notices: DataFrame, catalogue_df: DataFrame) -> DataFrame:
     """Left-join staged notices (numbered or not) to the catalogue on
     ``package_ndc``: one output row per notice, unmatched ones with null
-    package and product columns."""
+    package and product columns.
+
+    The catalogue holds one row per key, so the join never multiplies
+    notices. Only the join key is needed from the notice side, which keeps
+    column pruning intact for every report built on E. A hot package code or
+    the null code (which never matches) is a skewed partition of the notice
+    side; adaptive execution splits such partitions of a left outer join, and
+    a catalogue small enough to broadcast avoids the shuffle altogether."""
     notices = staged_notices
     for old, new in NOTICE_RENAMES.items():
         notices = notices.withColumnRenamed(old, new)
-    notice_cols = [c for c in notices.columns if c != "package_ndc"]
-    salt = F.when(
-        F.col("package_ndc").isNull(),
-        F.pmod(F.xxhash64(*notice_cols), F.lit(NULL_KEY_SPREAD)),
-    ).otherwise(F.lit(0))
-    left = notices.withColumn("_salt", salt)
-    right = catalogue_df.withColumn("_salt", F.lit(0).cast("long"))
-    joined = left.join(right, ["package_ndc", "_salt"], "left").drop("_salt")
+    joined = notices.join(catalogue_df, "package_ndc", "left")
     head = ["shortage_id"] if "shortage_id" in joined.columns else []
     tail = [c for c in joined.columns if c not in ENRICHED_COLUMNS and c != "shortage_id"]
     return joined.select(*head, *[c for c in ENRICHED_COLUMNS if c in joined.columns], *tail)

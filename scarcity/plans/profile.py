@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scarcity.functions import DURATION_FORMATS, duration_days, fold_case, parse_date
-from scarcity.operators import rows_of_top_groups, top_k
+from scarcity.operators import smallest_spelling, rows_of_top_groups, top_k
 from scarcity.plans.reports import notice_order
 
 
@@ -207,7 +207,7 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
     companies = (
         keyed.where(F.col("_company_key").isNotNull())
         .groupBy("_company_key")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min("company_name").alias("company_name"))
+        .agg(F.count(F.lit(1)).alias("_rows"), smallest_spelling("company_name").alias("company_name"))
     )
     top = top_k(companies, k, [F.col("_rows").desc(), F.col("_company_key").asc()]).select(
         "_company_key", "company_name"
@@ -215,7 +215,7 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
     statuses = (
         keyed.where(F.col("_status_key").isNotNull())
         .groupBy("_status_key")
-        .agg(F.min("status").alias("status"))
+        .agg(smallest_spelling("status").alias("status"))
     )
     counts = (
         keyed.where(F.col("_status_key").isNotNull())
@@ -239,7 +239,7 @@ def approx_manufacturer_exposure(E: DataFrame, rsd: float = 0.01) -> DataFrame:
         E.where(F.col("company_name").isNotNull())
         .groupBy(fold_case("company_name").alias("_k"))
         .agg(
-            F.min("company_name").alias("company_name"),
+            smallest_spelling("company_name").alias("company_name"),
             F.approx_count_distinct("package_ndc", rsd).alias("affected_packages"),
             F.approx_count_distinct("product_ndc", rsd).alias("affected_products"),
             F.approx_count_distinct(current_pkg, rsd).alias("current_shortage_packages"),

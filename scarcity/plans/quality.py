@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scarcity.functions import COMPACT, fold_case, is_blank, is_malformed_date, parse_date, percent
-from scarcity.operators import metrics_long, top_k
+from scarcity.operators import smallest_spelling, metrics_long, top_k
 from scarcity.schemas import WIDTHS
 
 
@@ -64,7 +64,7 @@ def status_summary(E: DataFrame) -> DataFrame:
     """Rows per case-insensitive status, the missing status included."""
     return (
         E.groupBy(fold_case("status").alias("_s"))
-        .agg(F.min("status").alias("status"), F.count(F.lit(1)).alias("row_count"))
+        .agg(smallest_spelling("status").alias("status"), F.count(F.lit(1)).alias("row_count"))
         .select(F.lit("status_distribution").alias("metric"), "status", "row_count")
     )
 

@@ -28,7 +28,7 @@ from scarcity.functions import (
     rounded_mean,
     rounded_ratio,
 )
-from scarcity.operators import top_k
+from scarcity.operators import smallest_spelling, top_k
 
 # Columns of E along which shortage ids are numbered.
 E_ORDER = [
@@ -86,9 +86,9 @@ def current_package_shortages(E: DataFrame) -> DataFrame:
         *exact,
     )
     out = grouped.agg(
-        F.min("shortage_generic_name").alias("generic_name"),
-        F.min("company_name").alias("company_name"),
-        F.min("status").alias("status"),
+        smallest_spelling("shortage_generic_name").alias("generic_name"),
+        smallest_spelling("company_name").alias("company_name"),
+        smallest_spelling("status").alias("status"),
     )
     return out.select(
         "generic_name",
@@ -112,8 +112,8 @@ def multi_package_shortages(E: DataFrame) -> DataFrame:
         fold_case("company_name").alias("_c"),
     )
     out = grouped.agg(
-        F.min("shortage_generic_name").alias("generic_name"),
-        F.min("company_name").alias("manufacturer"),
+        smallest_spelling("shortage_generic_name").alias("generic_name"),
+        smallest_spelling("company_name").alias("manufacturer"),
         distinct_count("package_ndc").alias("affected_packages"),
     )
     return out.where(F.col("affected_packages") > 1).select(
@@ -131,7 +131,7 @@ def manufacturer_risk_analysis(E: DataFrame) -> DataFrame:
     """Per company: packages and products ever short, packages short now."""
     current_pkg = F.when(is_current("status"), F.col("package_ndc"))
     return _by_company(E).agg(
-        F.min("company_name").alias("company_name"),
+        smallest_spelling("company_name").alias("company_name"),
         distinct_count("package_ndc").alias("affected_packages"),
         distinct_count("product_ndc").alias("affected_products"),
         distinct_count(current_pkg).alias("current_shortage_packages"),
@@ -141,7 +141,7 @@ def manufacturer_risk_analysis(E: DataFrame) -> DataFrame:
 def current_manufacturer_risk(E: DataFrame) -> DataFrame:
     """Per company: packages and products currently short."""
     return _by_company(current_rows(E)).agg(
-        F.min("company_name").alias("company_name"),
+        smallest_spelling("company_name").alias("company_name"),
         distinct_count("package_ndc").alias("current_affected_packages"),
         distinct_count("product_ndc").alias("current_affected_products"),
     ).drop("_company_key")
@@ -197,7 +197,7 @@ def multi_package_by_product(E: DataFrame) -> DataFrame:
         F.col("product_ndc").isNotNull() & F.col("shortage_generic_name").isNotNull()
     ).groupBy("product_ndc", fold_case("shortage_generic_name").alias("_g"))
     out = grouped.agg(
-        F.min("shortage_generic_name").alias("generic_name"),
+        smallest_spelling("shortage_generic_name").alias("generic_name"),
         distinct_count("package_ndc").alias("affected_packages"),
         first_named.alias("_first"),
     )
@@ -272,7 +272,7 @@ def portfolio_risk(
         "_company_key", fold_case("company_name")
     )
     short = rows.groupBy("_company_key").agg(
-        F.min("company_name").alias("company_name"),
+        smallest_spelling("company_name").alias("company_name"),
         distinct_count("product_ndc").alias("products_with_shortages"),
     )
     port = company_portfolios(rows, products_staged)
@@ -299,7 +299,7 @@ def manufacturer_scorecard(
     cur = is_current("status")
     age = F.when(cur, days_active("initial_posting_date", as_of, COMPACT))
     stats = rows.groupBy("_company_key").agg(
-        F.min("company_name").alias("company_name"),
+        smallest_spelling("company_name").alias("company_name"),
         F.count(F.lit(1)).alias("notices"),
         F.count_if(cur).alias("current_notices"),
         distinct_count("package_ndc").alias("affected_packages"),
