@@ -20,7 +20,7 @@ from scarcity.functions.dates import (
     is_malformed_date,
     parse_date,
 )
-from scarcity.functions.numeric import percent, rounded_mean, rounded_ratio
+from scarcity.functions.numeric import count_where, percent, rounded_mean, rounded_ratio
 from scarcity.functions.text import (
     blank_to_null,
     fold_case,
@@ -40,6 +40,7 @@ __all__ = [
     "classify_brand",
     "classify_package",
     "classify_route",
+    "count_where",
     "days_active",
     "duration_days",
     "first_matching_rule",

@@ -35,3 +35,8 @@ def rounded_mean(col: Column, scale: int = 0) -> Column:
     """Mean of the non-null integral values, rounded half away from zero; null
     when there are none. An aggregate expression."""
     return rounded_ratio(F.sum(col), F.count(col), scale)
+
+
+def count_where(cond: Column) -> Column:
+    """Rows where ``cond`` holds; 0, not null, when there are none."""
+    return F.count_if(cond)

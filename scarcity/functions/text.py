@@ -29,9 +29,12 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | (F.translate(c, " ", "") == "")
 
 
-def fold_case(col: Column | str) -> Column:
-    """Case-insensitive comparison key for names and status values."""
-    return F.lower(_col(col))
+def fold_case(col: Column | str, accents: bool = False) -> Column:
+    """Case-insensitive comparison key for names and status values. With
+    ``accents`` the key also ignores accents (a Unicode collation), at the cost
+    of sort-based grouping and joins."""
+    c = _col(col)
+    return F.collate(c, "UNICODE_CI_AI") if accents else F.lower(c)
 
 
 def is_current(status: Column | str = "status") -> Column:

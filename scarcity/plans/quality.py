@@ -265,3 +265,23 @@ def run_checks(
             for metric in metrics.get(name, [name]):
                 rows.append((name, metric, None, None, message))
     return CheckReport(spark.createDataFrame(rows, RESULT_SCHEMA), failed)
+
+
+def objects_present(spark, tables: list[str], views: list[str]) -> DataFrame:
+    """Which of the named tables and views exist in the session catalog, each
+    with its row count; absent objects give no row."""
+    parts = []
+    for kind, names, status in [("table", tables, "exists"), ("view", views, "available")]:
+        for name in names:
+            if spark.catalog.tableExists(name):
+                parts.append(
+                    spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                        F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.lit(status).alias("status"), "row_count"
+                    )
+                )
+    if not parts:
+        return spark.createDataFrame([], "name string, kind string, status string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

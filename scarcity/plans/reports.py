@@ -60,6 +60,11 @@ def current_rows(E: DataFrame) -> DataFrame:
     return E.where(is_current("status"))
 
 
+def filter_status(E: DataFrame, only_current: bool = True) -> DataFrame:
+    """Current notices, or all of them when ``only_current`` is off."""
+    return current_rows(E) if only_current else E
+
+
 def current_shortages(E: DataFrame) -> DataFrame:
     """Rows of E whose status is current, all columns unchanged."""
     return current_rows(E)

@@ -104,3 +104,32 @@ class SnapshotStore:
             self.write(sid, name, df)
         self.commit(sid, kind, list(tables))
         return sid
+
+
+def create_tables(store: SnapshotStore, schemas: Mapping[str, T.StructType], kind: str) -> str:
+    """Publish empty, typed tables as the current snapshot of ``kind`` (the
+    starting state before a first load)."""
+    spark = store.spark
+    return store.publish(kind, {name: spark.createDataFrame([], schema) for name, schema in schemas.items()})
+
+
+def append_table(df: DataFrame, table: str, batch_size: int | None = None, jdbc_url: str | None = None,
+                 jdbc_properties: dict | None = None) -> int:
+    """Append ``df`` to a catalog table by column name (or to a database table
+    over JDBC, in batches of ``batch_size`` rows) and return the rows appended."""
+    df = df.cache()
+    try:
+        rows = df.count()
+        if jdbc_url:
+            props = dict(jdbc_properties or {})
+            if batch_size:
+                props["batchsize"] = str(batch_size)
+            df.write.mode("append").jdbc(jdbc_url, table, properties=props)
+        elif df.sparkSession.catalog.tableExists(table):
+            target = df.sparkSession.table(table).columns
+            df.select(*target).write.mode("append").insertInto(table)
+        else:
+            df.write.mode("append").saveAsTable(table)
+        return rows
+    finally:
+        df.unpersist()
