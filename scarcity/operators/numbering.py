@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +61,18 @@ def number_rows(
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = _order_columns(order_by)
     columns = df.columns
-    ordered = (
+    sorted_rows = (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(partitions, *keys, F.col("_tie"))
         .sortWithinPartitions(*keys, F.col("_tie"))
         .drop("_tie")
         .withColumn("_row_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write the sorted partitions without
+    # sorting them again; the cache is released once the checkpoint exists.
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     part = F.shiftright(F.col("_row_pos"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -231,6 +231,57 @@ CHECK_METRICS = {
 }
 
 
+def _default_suite_rows(E: DataFrame) -> DataFrame:
+    """The default suite in one pass: every scalar metric in a single
+    aggregation of E, and repeated ids in a second, joined as one-row tables."""
+    total = F.count(F.lit(1))
+    joined = F.count("product_ndc")
+    scalars = E.agg(
+        total.alias("total_rows"),
+        joined.alias("joined_rows"),
+        percent(joined, total, 2).alias("join_success_pct"),
+        F.count_if(is_blank("package_ndc")).alias("missing_package_ndc"),
+        F.count_if(is_blank("company_name")).alias("missing_company_name"),
+        F.count_if(is_blank("status")).alias("missing_status"),
+        F.count_if(is_malformed_date("initial_posting_date")).alias("invalid_initial_posting_date"),
+        F.count_if(is_malformed_date("update_date")).alias("invalid_update_date"),
+        F.max("update_date").alias("latest_update_date"),
+    )
+    repeated = (
+        E.groupBy("shortage_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .agg(F.count(F.lit(1)).alias("duplicate_shortage_ids"))
+    )
+    wide = scalars.crossJoin(repeated)
+    status = F.when(F.col("total_rows") > 0, "PASS").otherwise("FAIL")
+    text = {
+        "total_rows": _as_text("total_rows"),
+        "joined_rows": _as_text("joined_rows"),
+        "unjoined_rows": (F.col("total_rows") - F.col("joined_rows")).cast("string"),
+        "join_success_pct": F.when(
+            F.col("join_success_pct").isNotNull(), F.format_string("%.2f", "join_success_pct")
+        ),
+        "missing_package_ndc": _as_text("missing_package_ndc"),
+        "missing_company_name": _as_text("missing_company_name"),
+        "missing_status": _as_text("missing_status"),
+        "duplicate_shortage_ids": _as_text("duplicate_shortage_ids"),
+        "invalid_initial_posting_date": _as_text("invalid_initial_posting_date"),
+        "invalid_update_date": _as_text("invalid_update_date"),
+        "shortages_with_ndc_status": status,
+        "latest_update_date": F.col("latest_update_date"),
+    }
+    owner = {metric: check for check, names in CHECK_METRICS.items() for metric in names}
+    entries = [
+        F.struct(
+            F.lit(owner[m]).alias("check_name"),
+            F.lit(m).alias("metric"),
+            v.alias("value"),
+            (status if m == "shortages_with_ndc_status" else F.lit(None).cast("string")).alias("result"),
+        )
+        for m, v in text.items()
+    ]
+    return wide.select(F.inline(F.array(*entries)))
+
+
 @dataclass
 class CheckReport:
     """Results of a check run: one row per metric, and whether any check raised."""
@@ -247,13 +298,29 @@ def run_checks(
     """Run every check and gather its metric rows; a check that raises gives
     rows with a null value and the error text, and the others still run.
 
-    Each check's result is a handful of rows, so the rows are gathered on the
-    driver and turned into one small table.
+    All checks are first evaluated together as one Spark job. Only if that
+    raises is each check run on its own, to find which one fails. Each check
+    yields a handful of rows, so results are gathered on the driver and turned
+    into one small table.
     """
+    default = checks is None
     checks = DEFAULT_CHECKS if checks is None else checks
     metrics = CHECK_METRICS if metrics is None else metrics
     spark = E.sparkSession
-    rows: list[tuple] = []
+    try:
+        if default:
+            fused = _default_suite_rows(E)
+        else:
+            parts = [check(E).select(F.lit(name).alias("check_name"), "metric", "value", "result")
+                     for name, check in checks.items()]
+            fused = parts[0]
+            for part in parts[1:]:
+                fused = fused.unionByName(part)
+        rows = [(r["check_name"], r["metric"], r["value"], r["result"], None) for r in fused.collect()]
+        return CheckReport(spark.createDataFrame(rows, RESULT_SCHEMA), False)
+    except Exception:  # fall back to one check at a time to isolate the failure
+        pass
+    rows = []
     failed = False
     for name, check in checks.items():
         try:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarcity.functions import (
@@ -28,7 +28,7 @@ from scarcity.functions import (
     rounded_mean,
     rounded_ratio,
 )
-from scarcity.operators import smallest_spelling, top_k
+from scarcity.operators import distinct_counts, smallest_spelling, top_k
 
 # Columns of E along which shortage ids are numbered.
 E_ORDER = [
@@ -126,30 +126,37 @@ def multi_package_shortages(E: DataFrame) -> DataFrame:
     )
 
 
-def _by_company(df: DataFrame):
-    return df.where(F.col("company_name").isNotNull()).groupBy(
-        fold_case("company_name").alias("_company_key")
-    )
+def _company_rows(E: DataFrame) -> DataFrame:
+    return E.where(F.col("company_name").isNotNull()).withColumn("_company_key", fold_case("company_name"))
 
 
 def manufacturer_risk_analysis(E: DataFrame) -> DataFrame:
     """Per company: packages and products ever short, packages short now."""
-    current_pkg = F.when(is_current("status"), F.col("package_ndc"))
-    return _by_company(E).agg(
-        smallest_spelling("company_name").alias("company_name"),
-        distinct_count("package_ndc").alias("affected_packages"),
-        distinct_count("product_ndc").alias("affected_products"),
-        distinct_count(current_pkg).alias("current_shortage_packages"),
-    ).drop("_company_key")
+    out = distinct_counts(
+        _company_rows(E),
+        ["_company_key"],
+        {
+            "affected_packages": ("package_ndc", None),
+            "affected_products": ("product_ndc", None),
+            "current_shortage_packages": ("package_ndc", is_current("status")),
+        },
+        {"company_name": "company_name"},
+    )
+    return out.select("company_name", "affected_packages", "affected_products", "current_shortage_packages")
 
 
 def current_manufacturer_risk(E: DataFrame) -> DataFrame:
     """Per company: packages and products currently short."""
-    return _by_company(current_rows(E)).agg(
-        smallest_spelling("company_name").alias("company_name"),
-        distinct_count("package_ndc").alias("current_affected_packages"),
-        distinct_count("product_ndc").alias("current_affected_products"),
-    ).drop("_company_key")
+    out = distinct_counts(
+        _company_rows(current_rows(E)),
+        ["_company_key"],
+        {
+            "current_affected_packages": ("package_ndc", None),
+            "current_affected_products": ("product_ndc", None),
+        },
+        {"company_name": "company_name"},
+    )
+    return out.select("company_name", "current_affected_packages", "current_affected_products")
 
 
 VIEWS = {
@@ -214,56 +221,50 @@ def multi_package_by_product(E: DataFrame) -> DataFrame:
     )
 
 
-def _labeler_portfolios(products_staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Catalogue portfolio per lower-cased labeler, split so that a company's
-    portfolio is an exact distinct count without expanding every product of
-    every labeler it touches: products listed under a single labeler key are
-    counted per labeler and summed; the rare products listed under several
-    keys are kept as (labeler, product) pairs and counted distinct."""
+def labeler_portfolios(products_staged: DataFrame) -> DataFrame:
+    """Catalogue portfolio per lower-cased labeler, in a form whose per-company
+    sums are exact distinct counts without expanding every product of every
+    labeler a company touches.
+
+    A product listed under a single labeler key is counted once in that
+    labeler's ``_single_products``. The rare products listed under several keys
+    become (labeler, ``_shared_product``) rows, which are counted distinct per
+    company, so a company touching two of their keys still counts them once."""
     pairs = (
         products_staged.where(F.col("labeler_name").isNotNull() & F.col("product_ndc").isNotNull())
         .select(fold_case("labeler_name").alias("_labeler_key"), "product_ndc")
         .distinct()
     )
-    keys_per_product = pairs.groupBy("product_ndc").agg(F.count(F.lit(1)).alias("_keys"))
-    tagged = pairs.join(keys_per_product, "product_ndc")
+    keys = F.count(F.lit(1)).over(Window.partitionBy("product_ndc"))
+    tagged = pairs.withColumn("_keys", keys)
     single = (
         tagged.where(F.col("_keys") == 1)
         .groupBy("_labeler_key")
         .agg(F.count(F.lit(1)).alias("_single_products"))
+        .select("_labeler_key", "_single_products", F.lit(None).cast("string").alias("_shared_product"))
     )
-    shared = tagged.where(F.col("_keys") > 1).select("_labeler_key", "product_ndc")
-    return single, shared
+    shared = tagged.where(F.col("_keys") > 1).select(
+        "_labeler_key", F.lit(None).cast("long").alias("_single_products"), F.col("product_ndc").alias("_shared_product")
+    )
+    return single.unionByName(shared)
 
 
 def company_portfolios(company_rows: DataFrame, products_staged: DataFrame) -> DataFrame:
     """``(_company_key, total_ndc_portfolio)``: distinct catalogue products of
-    all labelers that the company's rows resolve to."""
+    all labelers that the company's rows resolve to (companies touching no
+    catalogued labeler are absent, meaning a portfolio of 0)."""
     touched = (
         company_rows.where(F.col("manufacturer").isNotNull())
         .select("_company_key", fold_case("manufacturer").alias("_labeler_key"))
         .distinct()
     )
-    single, shared = _labeler_portfolios(products_staged)
-    summed = (
-        touched.join(single, "_labeler_key")
-        .groupBy("_company_key")
-        .agg(F.sum("_single_products").alias("_single"))
-    )
-    multi = (
-        touched.join(shared, "_labeler_key")
-        .groupBy("_company_key")
-        .agg(F.count_distinct("product_ndc").alias("_shared"))
-    )
-    companies = touched.select("_company_key").distinct()
     return (
-        companies.join(summed, "_company_key", "left")
-        .join(multi, "_company_key", "left")
-        .select(
-            "_company_key",
-            (F.coalesce("_single", F.lit(0)) + F.coalesce("_shared", F.lit(0)))
+        touched.join(labeler_portfolios(products_staged), "_labeler_key")
+        .groupBy("_company_key")
+        .agg(
+            (F.coalesce(F.sum("_single_products"), F.lit(0)) + F.count_distinct("_shared_product"))
             .cast("long")
-            .alias("total_ndc_portfolio"),
+            .alias("total_ndc_portfolio")
         )
     )
 
@@ -281,7 +282,10 @@ def portfolio_risk(
         distinct_count("product_ndc").alias("products_with_shortages"),
     )
     port = company_portfolios(rows, products_staged)
-    out = short.join(port, "_company_key").where(F.col("total_ndc_portfolio") >= min_portfolio)
+    out = short.join(port, "_company_key", "left").withColumn(
+        "total_ndc_portfolio", F.coalesce("total_ndc_portfolio", F.lit(0).cast("long"))
+    )
+    out = out.where(F.col("total_ndc_portfolio") >= min_portfolio)
     out = out.select(
         "company_name",
         "products_with_shortages",
