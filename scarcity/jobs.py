@@ -258,7 +258,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_enriched_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return profile.first_enriched_rows(enriched(spark, data_dir, numbered=True), n)
+    return profile.first_enriched_rows(enriched(spark, data_dir), n)
 
 
 def normalize_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,14 @@ def notice_value_counts(wide_notices: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("value_count"))
     )
-    rank = F.row_number().over(
-        Window.partitionBy("column_name").orderBy(F.col("value_count").desc(), F.col("value").asc())
-    )
-    ranked = counts.withColumn("_rank", rank)
-    return ranked.where((F.col("column_name") == "status") | (F.col("_rank") <= k)).drop("_rank")
+    # Every status value is kept; the other columns keep their k commonest
+    # values, each through a per-partition top-k and a merge, so no task ever
+    # holds all distinct values of a column.
+    order = [F.col("value_count").desc(), F.col("value").asc()]
+    out = counts.where(F.col("column_name") == "status")
+    for name in ["therapeutic_category", "company_name", "dosage_form"]:
+        out = out.unionByName(top_k(counts.where(F.col("column_name") == name), k, order))
+    return out
 
 
 def value_counts(df: DataFrame, column: str, n: int | None = None) -> DataFrame:
@@ -178,12 +181,20 @@ def company_name_variants(notices: DataFrame) -> DataFrame:
 
 
 def first_enriched_rows(E: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` notices with the smallest shortage ids."""
+    """The ``n`` notices with the smallest shortage ids.
+
+    Ids run 1..N along the notice order, so the first ``n`` rows in that order
+    carry ids 1..n: an unnumbered E is ranked with a top-n, and only those
+    ``n`` rows are numbered."""
     cols = [
-        "shortage_id", "package_ndc", "shortage_generic_name", "company_name", "status",
+        "package_ndc", "shortage_generic_name", "company_name", "status",
         "product_ndc", "manufacturer", "brand_name",
     ]
-    return top_k(E, n, [F.col("shortage_id").asc()]).select(*cols)
+    if "shortage_id" in E.columns:
+        return top_k(E, n, [F.col("shortage_id").asc()]).select("shortage_id", *cols)
+    first = top_k(E, n, notice_order())
+    rank = F.row_number().over(Window.orderBy(*notice_order())).cast("long")
+    return first.select(rank.alias("shortage_id"), *cols)
 
 
 def rows_of_top_companies(E: DataFrame, k: int = 10) -> DataFrame:
