@@ -444,8 +444,10 @@ def _notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from scarcity.schemas import SHORTAGE_NOTICES
 
     path = f"{data_dir.rstrip('/')}/shortage_notices.parquet"
+    local = path[len("file:"):] if path.startswith("file:") else path
     reader = spark.readStream.schema(SHORTAGE_NOTICES)
-    if "://" not in path and os.path.isfile(path):
+    if "://" not in local and os.path.isfile(local):
+        # A single file: stream the folder, admitting only that file.
         return reader.option("pathGlobFilter", "shortage_notices.parquet").parquet(data_dir)
     return reader.parquet(path)
 
@@ -487,3 +489,13 @@ def stream_current_manufacturer_counts(
     )
     query.awaitTermination()
     return store.read(COUNTS_KIND, "counts")
+
+
+def monthly_shortage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortage notices per posting month: the trend of new shortages."""
+    return reports.monthly_shortage_postings(staging.flatten_notices(_raw(spark, data_dir).notices))
+
+
+def company_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Current shortages per company by how long they have been active."""
+    return reports.company_age_bands(staging.flatten_notices(_raw(spark, data_dir).notices), as_of)

@@ -220,8 +220,10 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("_company_key")
         .agg(F.count(F.lit(1)).alias("_rows"), smallest_spelling("company_name").alias("company_name"))
     )
-    top = top_k(companies, k, [F.col("_rows").desc(), F.col("_company_key").asc()]).select(
-        "_company_key", "company_name"
+    top = F.broadcast(
+        top_k(companies, k, [F.col("_rows").desc(), F.col("_company_key").asc()]).select(
+            "_company_key", "company_name"
+        )
     )
     statuses = (
         keyed.where(F.col("_status_key").isNotNull())
@@ -230,13 +232,13 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
     )
     counts = (
         keyed.where(F.col("_status_key").isNotNull())
-        .join(F.broadcast(top.select("_company_key")), "_company_key", "left_semi")
+        .join(top.select("_company_key"), "_company_key", "left_semi")
         .groupBy("_company_key", "_status_key")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    # ``top`` holds at most k rows, so pairing it with every status value is
-    # bounded by k times the number of status values.
-    grid = statuses.crossJoin(F.broadcast(top))
+    # ``top`` holds at most k rows, so the grid of every top company with every
+    # status value is bounded by k times the number of status values.
+    grid = statuses.crossJoin(top)
     return grid.join(counts, ["_company_key", "_status_key"], "left").select(
         "company_name", "status", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )

@@ -525,3 +525,41 @@ def package_shortage_view(joined_packaging: DataFrame, only_current: bool = Fals
     return rows.select(
         "generic_name", "company_name", "status", "description", "product_ndc", "package_ndc"
     ).distinct()
+
+
+# ---------------------------------------------------------------- trends and ages
+
+# Age bands of current shortages, in days since posting: (upper bound, label).
+AGE_BANDS = ((90, "under 90 days"), (365, "90 to 365 days"))
+AGE_OVER = "over 365 days"
+AGE_UNKNOWN = "unknown"
+
+
+def monthly_shortage_postings(E: DataFrame) -> DataFrame:
+    """Notices per posting month (posting dates read in any accepted shape; an
+    unreadable date is the null month): notices, current notices and companies
+    affected."""
+    from scarcity.functions import DURATION_FORMATS, parse_date
+
+    month = F.date_format(parse_date("initial_posting_date", DURATION_FORMATS), "yyyy-MM")
+    return E.groupBy(month.alias("posting_month")).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count_if(is_current("status")).alias("current_notices"),
+        companies_affected().alias("companies"),
+    )
+
+
+def company_age_bands(E: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Current shortages per company and age band (days from a compact posting
+    date to ``as_of``; unreadable dates form the band ``unknown``)."""
+    age = days_active("initial_posting_date", as_of, COMPACT)
+    band = F.when(age.isNull(), AGE_UNKNOWN)
+    for bound, label in AGE_BANDS:
+        band = band.when(age < bound, label)
+    band = band.otherwise(AGE_OVER)
+    rows = current_rows(E).where(F.col("company_name").isNotNull())
+    return (
+        rows.groupBy(fold_case("company_name").alias("_company_key"), band.alias("age_band"))
+        .agg(smallest_spelling("company_name").alias("company_name"), F.count(F.lit(1)).alias("shortage_count"))
+        .select("company_name", "age_band", "shortage_count")
+    )
