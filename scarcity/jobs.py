@@ -499,3 +499,9 @@ def monthly_shortage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Current shortages per company by how long they have been active."""
     return reports.company_age_bands(staging.flatten_notices(_raw(spark, data_dir).notices), as_of)
+
+
+def notice_arrival_lag(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """How late shortage notices arrive after their update date, per month."""
+    notices = _raw(spark, data_dir).notices
+    return quality.notice_arrival_lag(staging.flatten_notices(notices, keep=("received_at",)), late_after_days)

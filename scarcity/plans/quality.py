@@ -352,3 +352,26 @@ def objects_present(spark, tables: list[str], views: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def notice_arrival_lag(notices_with_arrival: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Feed freshness per update month: notices, those received more than
+    ``late_after_days`` after their update date, their share of the notices
+    whose lag is known, and the longest lag. Arrival days are UTC calendar
+    days, so the result does not depend on the session time zone; an
+    unreadable update date is the null month with an unknown lag."""
+    from scarcity.functions import DURATION_FORMATS
+
+    updated = parse_date("update_date", DURATION_FORMATS)
+    received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    lag = F.datediff(received, updated)
+    rows = notices_with_arrival.select(
+        F.date_format(updated, "yyyy-MM").alias("update_month"), lag.alias("_lag")
+    )
+    late = F.count_if(F.col("_lag") > late_after_days)
+    return rows.groupBy("update_month").agg(
+        F.count(F.lit(1)).alias("notices"),
+        late.alias("late_notices"),
+        percent(late, F.count("_lag"), 2).alias("late_share_pct"),
+        F.max("_lag").cast("long").alias("max_lag_days"),
+    )

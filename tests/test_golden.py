@@ -116,3 +116,18 @@ def test_longest_active_orders_unparsed_last(spark, golden):
     got = jobs.longest_active_shortages(spark, golden, AS_OF).collect()
     assert [r["days_active"] for r in got] == [60, 30, 11, None, None]
     assert got[-2]["generic_name"] == "betamol"
+
+
+def test_notice_arrival_lag(spark, golden):
+    # Every golden notice arrives on 2024-02-01 (UTC).
+    assert rows(jobs.notice_arrival_lag(spark, golden)) == sorted(
+        [("2024-01", 5, 1, 20.0, 31), ("2023-03", 1, 1, 100.0, 337), (None, 2, 0, None, None)], key=repr
+    )
+
+
+def test_company_age_bands(spark, golden):
+    got = rows(jobs.company_age_bands(spark, golden, AS_OF))
+    assert got == sorted(
+        [("Acme", "under 90 days", 2), ("Acme", "unknown", 2), ("Borel", "under 90 days", 1), ("Corvo", "unknown", 1)],
+        key=repr,
+    )
