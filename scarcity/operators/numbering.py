@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder. ``spark.checkpoint.dir`` names the
     shared folder on a cluster; only a local-mode session without that setting
-    gets a fresh folder of its own."""
-    sc = spark.sparkContext
+    gets a fresh folder of its own. A remote (Spark Connect) session has no
+    local context: its server's own setting applies."""
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote sessions expose no SparkContext
+        return spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
