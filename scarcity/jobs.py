@@ -42,6 +42,8 @@ def flatten_products(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def flatten_products_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue records with the product columns plus the listing expiration, marketing end date,
+    pharmacologic classes and DEA schedule, for exploration."""
     return staging.flatten_products(_raw(spark, data_dir).products, wide=True)
 
 
@@ -60,6 +62,7 @@ def flatten_shortage_notices(spark: SparkSession, data_dir: str, store_root: str
 
 
 def shortage_notices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices with their fifteen source fields unchanged (no contact details), for exploration."""
     return staging.notices_wide(_raw(spark, data_dir).notices)
 
 
@@ -70,6 +73,7 @@ def extract_contacts(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (package code, contact) pairs from the notices, comparing text exactly."""
     return staging.distinct_contacts(_raw(spark, data_dir).notices)
 
 
@@ -77,6 +81,8 @@ def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices joined to every package entry with the same code, without product columns; an
+    exploratory join that keeps repeated entries."""
     raw = _raw(spark, data_dir)
     return enrich_plan.join_packaging(
         staging.notices_wide(raw.notices), staging.explode_packaging(raw.products)
@@ -84,15 +90,19 @@ def join_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices whose package code resolves to no catalogue product."""
     raw = _raw(spark, data_dir)
     return enrich_plan.unmatched_shortages(raw.notices, staging.explode_packaging(raw.products))
 
 
 def package_shortage_view(spark: SparkSession, data_dir: str, only_current: bool = False) -> DataFrame:
+    """Distinct package-level rows of drug, company, status, package and product from the
+    exploratory package join."""
     return reports.package_shortage_view(join_packaging(spark, data_dir), only_current)
 
 
 def current_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched notices whose status is current, with their shortage ids."""
     return reports.current_shortages(enriched(spark, data_dir, numbered=True))
 
 
@@ -100,44 +110,57 @@ def current_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first published view: distinct current package-level shortage rows, matched or not."""
     return reports.current_package_shortages(enriched(spark, data_dir, with_products=False))
 
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second published view: products with notices on more than one of their packages."""
     return reports.multi_package_shortages(enriched(spark, data_dir, with_products=False))
 
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third published view: per company, packages and products ever short and packages short
+    now."""
     return reports.manufacturer_risk_analysis(enriched(spark, data_dir, with_products=False))
 
 
 def current_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourth published view: per company, packages and products currently short."""
     return reports.current_manufacturer_risk(enriched(spark, data_dir, with_products=False))
 
 
 def manufacturer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, distinct packages and products with any shortage notice."""
     return reports.manufacturer_exposure(enriched(spark, data_dir, with_products=False))
 
 
 def approx_manufacturer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company exposure with approximate distinct counts, for very large notice volumes."""
     return profile.approx_manufacturer_exposure(enriched(spark, data_dir, with_products=False))
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The companies with the most packages currently in shortage."""
     return reports.top_manufacturers(enriched(spark, data_dir, with_products=False), n)
 
 
 def top_multi_package(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The products with the most affected packages."""
     return reports.top_multi_package(enriched(spark, data_dir, with_products=False), n)
 
 
 def multi_package_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with several affected packages per drug name, naming the company of the first
+    notice."""
     return reports.multi_package_by_product(enriched(spark, data_dir, with_products=False))
 
 
 def portfolio_risk(
     spark: SparkSession, data_dir: str, min_portfolio: int = 5, n: int = 20
 ) -> DataFrame:
+    """Short products of each company against the catalogue portfolio of the labelers it sells, as
+    a percentage."""
     raw = _raw(spark, data_dir)
     E = enrich_plan.enriched_from_raw(raw.notices, raw.products)
     return reports.portfolio_risk(E, staging.flatten_products(raw.products), min_portfolio, n)
@@ -146,68 +169,83 @@ def portfolio_risk(
 def manufacturer_scorecard(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
+    """One row per company: notices, exposure, catalogue portfolio and the age of its current
+    shortages."""
     raw = _raw(spark, data_dir)
     E = enrich_plan.enriched_from_raw(raw.notices, raw.products)
     return reports.manufacturer_scorecard(E, staging.flatten_products(raw.products), as_of)
 
 
 def brand_vs_generic(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Current shortages of branded against generic drugs: count, companies and mean days active.
     return reports.brand_vs_generic(enriched(spark, data_dir), as_of)
 
 
 def brand_duration(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, only_current: bool = True
 ) -> DataFrame:
+    """Dashboard comparison of branded and generic shortages by count and mean days active."""
     return reports.brand_duration(enriched(spark, data_dir), as_of, only_current)
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of current shortages that are branded or generic, in percent."""
     return reports.brand_share(enriched(spark, data_dir))
 
 
 def product_type_duration(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
+    """Current shortages per product type with companies affected, mean and longest days active."""
     return reports.product_type_duration(enriched(spark, data_dir), as_of)
 
 
 def product_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shortages and companies per product type, with no date filter."""
     return reports.product_type_counts(enriched(spark, data_dir))
 
 
 def package_type_breakdown(spark: SparkSession, data_dir: str, only_current: bool = True) -> DataFrame:
+    """Shortages per package container type read from the package description."""
     return reports.package_type_breakdown(enriched(spark, data_dir, with_products=False), only_current)
 
 
 def route_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shortages per administration route class, with products affected."""
     return reports.route_breakdown(enriched(spark, data_dir))
 
 
 def route_package_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shortages by route class and package type together."""
     return reports.route_package_matrix(enriched(spark, data_dir))
 
 
 def marketing_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shortages per marketing category with companies and products affected."""
     return reports.marketing_category_breakdown(enriched(spark, data_dir))
 
 
 def shortage_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline figures: notices, companies, products and current notices."""
     return reports.shortage_overview(enriched(spark, data_dir, with_products=False))
 
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many notices resolve to a catalogue product, as counts and percentages."""
     return reports.match_rate(enriched(spark, data_dir, with_products=False))
 
 
 def longest_active_shortages(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = 50
 ) -> DataFrame:
+    """The matched current shortages active longest, with product and package details."""
     return reports.longest_active_shortages(enriched(spark, data_dir), as_of, n)
 
 
 def shortage_detail(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = 50
 ) -> DataFrame:
+    """Dashboard list of matched current shortages, longest active first, of a chosen length."""
     return reports.shortage_detail(enriched(spark, data_dir), as_of, n)
 
 
@@ -215,38 +253,47 @@ def shortage_detail(
 
 
 def rows_of_top_companies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Enriched rows of the companies with the most notices."""
     return profile.rows_of_top_companies(enriched(spark, data_dir, numbered=True), k)
 
 
 def status_crosstab(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Notice counts by status for the companies with the most notices, zeros included."""
     return profile.status_crosstab(staging.flatten_notices(_raw(spark, data_dir).notices), k)
 
 
 def notice_value_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Frequencies of every status and of the commonest categories, companies and dosage forms."""
     return profile.notice_value_counts(staging.notices_wide(_raw(spark, data_dir).notices), k)
 
 
 def packages_per_product(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The products with the most package entries in the catalogue."""
     return profile.packages_per_product(staging.explode_packaging(_raw(spark, data_dir).products), n)
 
 
 def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the days from posting to last update, over all notices."""
     return profile.duration_stats(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def product_type_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting-to-update duration statistics per product type."""
     return profile.product_type_duration_stats(enriched(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of posting-to-update durations, from a mergeable sketch."""
     return profile.approx_duration_quantiles(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in each column of the product catalogue."""
     return profile.null_profile(_raw(spark, data_dir).products)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and column names of each raw table."""
     raw = _raw(spark, data_dir)
     return profile.table_shape(
         {
@@ -258,18 +305,22 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_enriched_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A preview of the enriched notices with the smallest shortage ids."""
     return profile.first_enriched_rows(enriched(spark, data_dir), n)
 
 
 def normalize_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each notice's posting and update dates parsed from their text shapes, with the days between.
     return profile.normalize_notice_dates(staging.stage_notices(_raw(spark, data_dir).notices))
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names spelled several ways that differ only in letter case."""
     return profile.company_name_variants(_raw(spark, data_dir).notices)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the four staged tables and the enriched table."""
     from scarcity.operators import stacked_counts
 
     raw = _raw(spark, data_dir)
@@ -288,38 +339,47 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of enriched notices that joined to a catalogue product."""
     return quality.join_coverage(enriched(spark, data_dir, with_products=False))
 
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices with a blank package code, company or status."""
     return quality.missing_keys(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shortage ids that occur more than once in the enriched table."""
     return quality.duplicate_ids(enriched(spark, data_dir, with_products=False, numbered=True))
 
 
 def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices whose posting or update date text is not eight digits."""
     return quality.invalid_dates(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per case-insensitive status, the missing status included."""
     return quality.status_summary(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def unmatched_sample(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The most recently numbered notices that matched no product."""
     return quality.unmatched_sample(enriched(spark, data_dir, with_products=False, numbered=True), n)
 
 
 def enriched_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health check: PASS when the enriched table holds rows."""
     return quality.enriched_non_empty(staging.flatten_notices(_raw(spark, data_dir).notices))
 
 
 def latest_update(spark: SparkSession, data_dir: str, parsed: bool = False) -> DataFrame:
+    """Freshness: the latest update date text of the notices."""
     return quality.latest_update(staging.flatten_notices(_raw(spark, data_dir).notices), parsed)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and package codes that are null or repeated in the catalogue."""
     products = _raw(spark, data_dir).products
     return quality.key_violations(
         {
@@ -330,6 +390,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Package entries whose product code has no catalogue product."""
     products = _raw(spark, data_dir).products
     return quality.orphan_rows(
         staging.explode_packaging(products), staging.flatten_products(products), "product_ndc"
@@ -337,6 +398,7 @@ def orphan_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged values longer than their declared column width, per table and column."""
     raw = _raw(spark, data_dir)
     return quality.width_violations(
         {
