@@ -42,8 +42,8 @@ def flatten_products(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def flatten_products_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue records with the product columns plus the listing expiration, marketing end date,
-    pharmacologic classes and DEA schedule, for exploration."""
+    """Catalogue records with the product columns plus the listing expiration, marketing end
+    date, pharmacologic classes and DEA schedule, for exploration."""
     return staging.flatten_products(_raw(spark, data_dir).products, wide=True)
 
 
@@ -62,7 +62,8 @@ def flatten_shortage_notices(spark: SparkSession, data_dir: str, store_root: str
 
 
 def shortage_notices_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices with their fifteen source fields unchanged (no contact details), for exploration."""
+    """Notices with their fifteen source fields unchanged (no contact details), for
+    exploration."""
     return staging.notices_wide(_raw(spark, data_dir).notices)
 
 
@@ -120,8 +121,8 @@ def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The third published view: per company, packages and products ever short and packages short
-    now."""
+    """The third published view: per company, packages and products ever short and packages
+    short now."""
     return reports.manufacturer_risk_analysis(enriched(spark, data_dir, with_products=False))
 
 
@@ -159,8 +160,8 @@ def multi_package_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_risk(
     spark: SparkSession, data_dir: str, min_portfolio: int = 5, n: int = 20
 ) -> DataFrame:
-    """Short products of each company against the catalogue portfolio of the labelers it sells, as
-    a percentage."""
+    """Short products of each company against the catalogue portfolio of the labelers it sells,
+    as a percentage."""
     raw = _raw(spark, data_dir)
     E = enrich_plan.enriched_from_raw(raw.notices, raw.products)
     return reports.portfolio_risk(E, staging.flatten_products(raw.products), min_portfolio, n)
@@ -177,7 +178,8 @@ def manufacturer_scorecard(
 
 
 def brand_vs_generic(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Current shortages of branded against generic drugs: count, companies and mean days active.
+    """Current shortages of branded against generic drugs: count, companies and mean days
+    active."""
     return reports.brand_vs_generic(enriched(spark, data_dir), as_of)
 
 
@@ -196,7 +198,8 @@ def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_type_duration(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    """Current shortages per product type with companies affected, mean and longest days active."""
+    """Current shortages per product type with companies affected, mean and longest days
+    active."""
     return reports.product_type_duration(enriched(spark, data_dir), as_of)
 
 
@@ -310,7 +313,8 @@ def first_enriched_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 
 def normalize_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each notice's posting and update dates parsed from their text shapes, with the days between.
+    """Each notice's posting and update dates parsed from their text shapes, with the days
+    between."""
     return profile.normalize_notice_dates(staging.stage_notices(_raw(spark, data_dir).notices))
 
 
