@@ -1,7 +1,7 @@
 """Reusable DataFrame operators with no domain knowledge."""
 
 from scarcity.operators.dedup import keep_first
-from scarcity.operators.distinct import distinct_counts
+from scarcity.operators.distinct import distinct_counts, tagged_values
 from scarcity.operators.grouping import smallest_spelling
 from scarcity.operators.metrics import metrics_long, stacked_counts
 from scarcity.operators.numbering import ensure_checkpoint_dir, number_rows
@@ -16,5 +16,6 @@ __all__ = [
     "rows_of_top_groups",
     "smallest_spelling",
     "stacked_counts",
+    "tagged_values",
     "top_k",
 ]

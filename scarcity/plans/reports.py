@@ -28,7 +28,7 @@ from scarcity.functions import (
     rounded_mean,
     rounded_ratio,
 )
-from scarcity.operators import distinct_counts, smallest_spelling, top_k
+from scarcity.operators import distinct_counts, smallest_spelling, tagged_values, top_k
 
 # Columns of E along which shortage ids are numbered.
 E_ORDER = [
@@ -249,15 +249,10 @@ def labeler_portfolios(products_staged: DataFrame) -> DataFrame:
     return single.unionByName(shared)
 
 
-def company_portfolios(company_rows: DataFrame, products_staged: DataFrame) -> DataFrame:
-    """``(_company_key, total_ndc_portfolio)``: distinct catalogue products of
-    all labelers that the company's rows resolve to (companies touching no
-    catalogued labeler are absent, meaning a portfolio of 0)."""
-    touched = (
-        company_rows.where(F.col("manufacturer").isNotNull())
-        .select("_company_key", fold_case("manufacturer").alias("_labeler_key"))
-        .distinct()
-    )
+def portfolios_of_pairs(touched: DataFrame, products_staged: DataFrame) -> DataFrame:
+    """``(_company_key, total_ndc_portfolio)`` from distinct (``_company_key``,
+    ``_labeler_key``) pairs: one join to the per-labeler table and one sum
+    (companies touching no catalogued labeler are absent, a portfolio of 0)."""
     return (
         touched.join(labeler_portfolios(products_staged), "_labeler_key")
         .groupBy("_company_key")
@@ -269,24 +264,43 @@ def company_portfolios(company_rows: DataFrame, products_staged: DataFrame) -> D
     )
 
 
+def company_portfolios(company_rows: DataFrame, products_staged: DataFrame) -> DataFrame:
+    """``(_company_key, total_ndc_portfolio)``: distinct catalogue products of
+    all labelers that the company's rows resolve to."""
+    touched = (
+        company_rows.where(F.col("manufacturer").isNotNull())
+        .select("_company_key", fold_case("manufacturer").alias("_labeler_key"))
+        .distinct()
+    )
+    return portfolios_of_pairs(touched, products_staged)
+
+
 def portfolio_risk(
     E: DataFrame, products_staged: DataFrame, min_portfolio: int = 5, n: int = 20
 ) -> DataFrame:
     """Companies with current shortages: short products against the whole
-    catalogue portfolio of the labelers they sell, as a percentage."""
-    rows = current_rows(E).where(F.col("company_name").isNotNull()).withColumn(
-        "_company_key", fold_case("company_name")
+    catalogue portfolio of the labelers they sell, as a percentage.
+
+    Each current row is tagged with its product, company spelling and labeler
+    and reduced to distinct (company, kind, value) rows by a hash aggregation;
+    the counts and the (company, labeler) pairs are read from those rows. The
+    optimizer prunes each consumer to the columns it needs, so the pairs come
+    from a second, narrow pass over the notices."""
+    seen = tagged_values(
+        _company_rows(current_rows(E)),
+        ["_company_key"],
+        [F.col("product_ndc"), F.col("company_name"), fold_case("manufacturer")],
     )
-    short = rows.groupBy("_company_key").agg(
-        smallest_spelling("company_name").alias("company_name"),
-        distinct_count("product_ndc").alias("products_with_shortages"),
+    kind = F.col("_kind")
+    short = seen.groupBy("_company_key").agg(
+        smallest_spelling(F.when(kind == 1, F.col("_value"))).alias("company_name"),
+        F.count_if(kind == 0).alias("products_with_shortages"),
     )
-    port = company_portfolios(rows, products_staged)
-    out = short.join(port, "_company_key", "left").withColumn(
+    touched = seen.where(kind == 2).select("_company_key", F.col("_value").alias("_labeler_key"))
+    out = short.join(portfolios_of_pairs(touched, products_staged), "_company_key", "left").withColumn(
         "total_ndc_portfolio", F.coalesce("total_ndc_portfolio", F.lit(0).cast("long"))
     )
-    out = out.where(F.col("total_ndc_portfolio") >= min_portfolio)
-    out = out.select(
+    out = out.where(F.col("total_ndc_portfolio") >= min_portfolio).select(
         "company_name",
         "products_with_shortages",
         "total_ndc_portfolio",
@@ -301,25 +315,49 @@ def manufacturer_scorecard(
     E: DataFrame, products_staged: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """One row per company: notices, exposure, catalogue portfolio and the age
-    of its current shortages."""
-    rows = E.where(F.col("company_name").isNotNull()).withColumn(
-        "_company_key", fold_case("company_name")
-    )
+    of its current shortages.
+
+    A single pass over E: each row is tagged with its package, product,
+    company spelling and labeler; the first, hash-based stage keeps one row per
+    (company, kind, value) with whether any of its rows is current, and sums
+    row counts and ages on the spelling rows (every row has exactly one). The
+    company figures and the (company, labeler) pairs of current rows are read
+    from those rows; the pairs use a second, narrow pass over the notices."""
     cur = is_current("status")
     age = F.when(cur, days_active("initial_posting_date", as_of, COMPACT))
-    stats = rows.groupBy("_company_key").agg(
-        smallest_spelling("company_name").alias("company_name"),
-        F.count(F.lit(1)).alias("notices"),
-        F.count_if(cur).alias("current_notices"),
-        distinct_count("package_ndc").alias("affected_packages"),
-        distinct_count("product_ndc").alias("affected_products"),
-        distinct_count(F.when(cur, F.col("package_ndc"))).alias("current_shortage_packages"),
-        distinct_count(F.when(cur, F.col("product_ndc"))).alias("_current_products"),
-        rounded_mean(age).alias("avg_days_active"),
-        F.max(age).cast("long").alias("longest_active_days"),
+    seen = tagged_values(
+        _company_rows(E).withColumn("_age", age).withColumn("_cur", cur),
+        ["_company_key"],
+        [F.col("package_ndc"), F.col("product_ndc"), F.col("company_name"), fold_case("manufacturer")],
+        {"cur": F.col("_cur")},
+        [
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("_cur")).alias("_cur_rows"),
+            F.sum("_age").alias("_age_sum"),
+            F.count("_age").alias("_age_n"),
+            F.max("_age").alias("_age_max"),
+        ],
     )
-    port = company_portfolios(rows.where(cur), products_staged)
-    out = stats.join(port, "_company_key", "left").withColumn(
+    kind = F.col("_kind")
+    any_cur = F.coalesce(F.col("_any_cur"), F.lit(False))
+    on_names = kind == 2
+    stats = seen.groupBy("_company_key").agg(
+        smallest_spelling(F.when(on_names, F.col("_value"))).alias("company_name"),
+        F.sum(F.when(on_names, F.col("_rows"))).alias("notices"),
+        F.sum(F.when(on_names, F.col("_cur_rows"))).alias("current_notices"),
+        F.count_if(kind == 0).alias("affected_packages"),
+        F.count_if(kind == 1).alias("affected_products"),
+        F.count_if((kind == 0) & any_cur).alias("current_shortage_packages"),
+        F.count_if((kind == 1) & any_cur).alias("_current_products"),
+        rounded_ratio(
+            F.sum(F.when(on_names, F.col("_age_sum"))), F.sum(F.when(on_names, F.col("_age_n"))), 0
+        ).alias("avg_days_active"),
+        F.max(F.when(on_names, F.col("_age_max"))).cast("long").alias("longest_active_days"),
+    )
+    touched = seen.where((kind == 3) & any_cur).select(
+        "_company_key", F.col("_value").alias("_labeler_key")
+    )
+    out = stats.join(portfolios_of_pairs(touched, products_staged), "_company_key", "left").withColumn(
         "total_ndc_portfolio", F.coalesce("total_ndc_portfolio", F.lit(0).cast("long"))
     )
     return out.select(
