@@ -1,6 +1,5 @@
 """Approximate queries against exact answers, and the shape of the plans."""
 
-import collections
 
 import pytest
 from pyspark.sql import functions as F
