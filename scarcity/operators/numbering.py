@@ -61,13 +61,20 @@ def number_rows(
     no particular order, so order on all columns that distinguish rows."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = _order_columns(order_by)
     columns = df.columns
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    # Without an explicit count the range shuffle starts from
+    # spark.sql.shuffle.partitions and adaptive execution may coalesce it to
+    # the data's size; positions are read only after the checkpoint fixes the
+    # layout, so any partitioning gives the same ids.
+    ranged = (
+        tied.repartitionByRange(partitions, *keys, F.col("_tie"))
+        if partitions
+        else tied.repartitionByRange(*keys, F.col("_tie"))
+    )
     sorted_rows = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(partitions, *keys, F.col("_tie"))
+        ranged
         .sortWithinPartitions(*keys, F.col("_tie"))
         .drop("_tie")
         .withColumn("_row_pos", F.monotonically_increasing_id())
