@@ -11,6 +11,20 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """Path of a sample folder under the data root; tests on a folder that is
+    not there are skipped (the odd-rows copy may be absent)."""
+
+    def resolve(name: str) -> str:
+        path = os.path.join(data_root, name)
+        if not os.path.isdir(path):
+            pytest.skip(f"sample folder {name} is not available")
+        return path
+
+    return resolve
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -10,8 +10,8 @@ from scarcity.sources.raw import RawTables
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_approx_exposure_within_five_percent(spark, data_root, sample):
-    folder = f"{data_root}/{sample}"
+def test_approx_exposure_within_five_percent(spark, sample_dir, sample):
+    folder = sample_dir(sample)
     exact = {r["company_name"]: r for r in jobs.manufacturer_risk_analysis(spark, folder).collect()}
     approx = {r["company_name"]: r for r in jobs.approx_manufacturer_exposure(spark, folder).collect()}
     assert set(exact) == set(approx)
@@ -27,8 +27,8 @@ def test_approx_exposure_within_five_percent(spark, data_root, sample):
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_approx_quantiles_within_one_percent_of_rank(spark, data_root, sample):
-    folder = f"{data_root}/{sample}"
+def test_approx_quantiles_within_one_percent_of_rank(spark, sample_dir, sample):
+    folder = sample_dir(sample)
     durations = sorted(
         r[0]
         for r in profile._durations(staging.flatten_notices(RawTables(spark, folder).notices))
@@ -50,15 +50,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_python_evaluation_in_report_plans(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+def test_no_python_evaluation_in_report_plans(spark, sample_dir):
+    folder = sample_dir("sf0.01")
     for name in ["top_manufacturers", "portfolio_risk", "brand_vs_generic", "duration_stats", "status_crosstab"]:
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
-def test_enriched_table_has_no_single_partition_window(spark, data_root):
-    plan = _plan(jobs.enriched(spark, f"{data_root}/sf0.01", numbered=True))
+def test_enriched_table_has_no_single_partition_window(spark, sample_dir):
+    plan = _plan(jobs.enriched(spark, sample_dir("sf0.01"), numbered=True))
     lines = plan.splitlines()
     single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # The one single-partition step orders the per-partition row counts (one
@@ -67,8 +67,8 @@ def test_enriched_table_has_no_single_partition_window(spark, data_root):
     assert "output=[_part" in lines[single[0] + 1]
 
 
-def test_report_filters_and_columns_reach_the_scan(spark, data_root):
-    df = jobs.current_manufacturer_risk(spark, f"{data_root}/sf0.01")
+def test_report_filters_and_columns_reach_the_scan(spark, sample_dir):
+    df = jobs.current_manufacturer_risk(spark, sample_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     notice_scan = [line for line in plan.splitlines() if "shortage_notices" in line]
     assert notice_scan and all(

@@ -36,8 +36,8 @@ def test_csv_round_trip_of_empty_table(spark, tmp_path):
     assert first_lines == {",".join(RAW_DRUG_SHORTAGES.fieldNames())}
 
 
-def test_csv_job_equals_staged_notices(spark, data_root, store_root):
-    folder = f"{data_root}/odd"
+def test_csv_job_equals_staged_notices(spark, sample_dir, store_root):
+    folder = sample_dir("odd")
     back = jobs.csv_staging_roundtrip(spark, folder, store_root)
     staged = staging.stage_notices(RawTables(spark, folder).notices)
     assert collections.Counter(map(tuple, back.collect())) == collections.Counter(map(tuple, staged.collect()))

@@ -18,8 +18,8 @@ def partitions(spark):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_same_result_for_any_partition_count(spark, data_root, partitions, name, tmp_path):
-    folder = f"{data_root}/odd"
+def test_same_result_for_any_partition_count(spark, sample_dir, partitions, name, tmp_path):
+    folder = sample_dir("odd")
     results = []
     for n in [1, 3, 17]:
         partitions(n)

@@ -31,8 +31,8 @@ def _run_job(spark, name, folder, tmp_path):
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def sample(request, data_root):
-    folder = f"{data_root}/{request.param}"
+def sample(request, sample_dir):
+    folder = sample_dir(request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

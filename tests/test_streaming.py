@@ -18,9 +18,9 @@ PARTS = 4
 
 
 @pytest.fixture(scope="module")
-def arrivals(spark, data_root, tmp_path_factory):
+def arrivals(spark, sample_dir, tmp_path_factory):
     """The odd notices split into arrival files by received_at quartile."""
-    raw = RawTables(spark, f"{data_root}/odd")
+    raw = RawTables(spark, sample_dir("odd"))
     staged = raw.notices.withColumn("_part", F.ntile(PARTS).over(Window.orderBy("received_at")))
     folder = tmp_path_factory.mktemp("arrivals")
     parts = []
