@@ -3,6 +3,7 @@ metrics of one table are fused into a single aggregation pass."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from scarcity.functions import COMPACT, fold_case, is_blank, is_malformed_date,
 from scarcity.operators import smallest_spelling, metrics_long, top_k
 from scarcity.schemas import WIDTHS
 
+LOG = logging.getLogger(__name__)
+
 
 def join_coverage(E: DataFrame) -> DataFrame:
     """Share of notices that joined to a catalogue product."""
@@ -319,7 +322,7 @@ def run_checks(
         rows = [(r["check_name"], r["metric"], r["value"], r["result"], None) for r in fused.collect()]
         return CheckReport(spark.createDataFrame(rows, RESULT_SCHEMA), False)
     except Exception:  # fall back to one check at a time to isolate the failure
-        pass
+        LOG.warning("the combined check run failed; running the checks one at a time", exc_info=True)
     rows = []
     failed = False
     for name, check in checks.items():

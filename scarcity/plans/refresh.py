@@ -10,6 +10,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from scarcity.plans import quality, reports, staging
 from scarcity.schemas import KEYS, SHORTAGES_WITH_NDC, STAGED_TABLES, WIDTHS
 from scarcity.sources.store import SnapshotStore, new_snapshot_id
 
+LOG = logging.getLogger(__name__)
+
 STAGED = "staged"
 ENRICHED = "enriched"
 CHECKS = "quality_checks"
@@ -184,7 +187,8 @@ def end_to_end(store: SnapshotStore, products: DataFrame, notices: DataFrame) ->
             return
         try:
             ok, count = action()
-        except Exception:  # a failing step stops the run
+        except Exception:  # a failing step stops the run; the cause is logged
+            LOG.exception("refresh step %s failed", step)
             ok, count = False, None
         results.append((step, "done" if ok else "failed", count))
         failed = failed or not ok
