@@ -91,3 +91,19 @@ def test_portfolio_counts_a_product_shared_by_two_labelers_once(spark):
     )
     got = {r[0]: r[1] for r in company_portfolios(rows, products).collect()}
     assert got == {"x": 2, "y": 1, "z": 1}
+
+
+def test_plan_audit_of_every_read_only_job(spark, sample_dir):
+    import inspect
+
+    folder = sample_dir("sf0.001")
+    allowed_products = {"status_crosstab"}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name.startswith("_") or name == "enriched":
+            continue
+        if "store_root" in inspect.signature(fn).parameters:
+            continue
+        plan = _plan(fn(spark, folder))
+        assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+        if name not in allowed_products:
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
