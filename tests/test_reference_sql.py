@@ -52,3 +52,27 @@ def test_query_matches_reference_sql(spark, sample, name, tmp_path):
     assert df.columns == cols
     assert sum(got.values()) == sum(want.values())
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
+
+
+@pytest.fixture(scope="module")
+def golden_sample(spark, tmp_path_factory):
+    from tests.fixtures import GOLDEN_NOTICES, GOLDEN_PRODUCTS, write_tables
+
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("golden-sql")), GOLDEN_PRODUCTS, GOLDEN_NOTICES)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", R.names())
+def test_query_matches_reference_sql_on_clean_tables(spark, golden_sample, name, tmp_path):
+    """On the clean example the refresh validates and publishes, so the
+    pipeline statements are checked on their success path too."""
+    folder, con = golden_sample
+    df = _run_job(spark, name, folder, tmp_path)
+    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(R.reference_sql(name)).fetchall())
+    assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
