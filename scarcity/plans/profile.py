@@ -244,9 +244,11 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_manufacturer_exposure(E: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per company exposure with HyperLogLog distinct counts (relative standard
-    deviation ``rsd``) for very large notice volumes; companies are exact."""
+def approx_manufacturer_exposure(E: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per company exposure with HyperLogLog distinct counts for very large
+    notice volumes; companies are exact. With a relative standard deviation of
+    2%, a count is within 5% (2.5 deviations) for about 99% of companies, and
+    each sketch needs about 3 KB, a quarter of what 1% would need."""
     current_pkg = F.when(F.lower("status") == "current", F.col("package_ndc"))
     return (
         E.where(F.col("company_name").isNotNull())
