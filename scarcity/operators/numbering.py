@@ -2,21 +2,24 @@
 
 ``row_number()`` over an un-partitioned window moves every row into one task.
 Instead the rows are range-partitioned on the order (plus a tie-breaker that
-spreads identical copies, so even a hot group of copies is split), sorted inside
-each partition and checkpointed; the per-partition row counts (one row per
-partition, a bounded table) give each partition its offset, which is broadcast
-back. The checkpoint makes the numbering deterministic under task retries and
-executor loss and cuts the lineage of the numbered table.
+spreads identical copies, so even a hot group of copies is split) and sorted
+inside each partition, and each row records its position (partition and place
+in it). They are then written once as Parquet to a fresh folder under the
+session's checkpoint directory and read back. The per-partition row counts
+(one row per partition, a bounded table) give each partition its offset, which
+is broadcast back. Ids depend only on the stored positions, so they are the
+same under task retries and executor loss, and the write cuts the lineage.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -41,11 +44,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     else:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; numbering "
-            "rows checkpoints the ordered table there"
+            "rows writes the ordered table there"
         )
     return sc.getCheckpointDir()
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint directory and
+    return it read back (the folder is never reused)."""
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    path = f"{base.rstrip('/')}/numbered-rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(T.StructType(df.schema.fields)).parquet(path)
+
+
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
@@ -66,7 +81,7 @@ def number_rows(
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     # Without an explicit count the range shuffle starts from
     # spark.sql.shuffle.partitions and adaptive execution may coalesce it to
-    # the data's size; positions are read only after the checkpoint fixes the
+    # the data's size; positions are read only after the write fixes the
     # layout, so any partitioning gives the same ids.
     ranged = (
         tied.repartitionByRange(partitions, *keys, F.col("_tie"))
@@ -74,16 +89,11 @@ def number_rows(
         else tied.repartitionByRange(*keys, F.col("_tie"))
     )
     sorted_rows = (
-        ranged
-        .sortWithinPartitions(*keys, F.col("_tie"))
+        ranged.sortWithinPartitions(*keys, F.col("_tie"))
         .drop("_tie")
         .withColumn("_row_pos", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Persisting first lets the checkpoint write the sorted partitions without
-    # sorting them again; the cache is released once the checkpoint exists.
-    ordered = sorted_rows.checkpoint(eager=True)
-    sorted_rows.unpersist()
+    ordered = _materialize(sorted_rows)
     part = F.shiftright(F.col("_row_pos"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
