@@ -252,9 +252,9 @@ def _default_suite_rows(E: DataFrame) -> DataFrame:
     )
     repeated = (
         E.groupBy("shortage_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .agg(F.count(F.lit(1)).alias("duplicate_shortage_ids"))
+        .agg(F.count(F.lit(1)))
     )
-    wide = scalars.crossJoin(repeated)
+    wide = scalars.withColumn("duplicate_shortage_ids", repeated.scalar())
     status = F.when(F.col("total_rows") > 0, "PASS").otherwise("FAIL")
     text = {
         "total_rows": _as_text("total_rows"),

@@ -62,7 +62,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         key = KEYS[name]
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         key_bad = counts.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("v")
+            F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0))
         )
         too_long = None
         for c, w in WIDTHS.get(name, {}).items():
@@ -72,12 +72,11 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("candidate_rows"),
             F.count_if(F.coalesce(too_long, F.lit(False))).alias("w"),
         )
-        total = rows.crossJoin(key_bad)
+        # Each count is a one-row aggregate, attached as a scalar subquery.
+        total = rows.withColumn("v", key_bad.scalar())
         if name == "raw_ndc_packaging":
-            orphans = quality.orphan_rows(df, tables["raw_ndc"], "product_ndc").agg(
-                F.count(F.lit(1)).alias("o")
-            )
-            total = total.crossJoin(orphans)
+            orphans = quality.orphan_rows(df, tables["raw_ndc"], "product_ndc").agg(F.count(F.lit(1)))
+            total = total.withColumn("o", orphans.scalar())
         else:
             total = total.withColumn("o", F.lit(0).cast("long"))
         parts.append(
