@@ -236,9 +236,10 @@ def status_crosstab(E: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("_company_key", "_status_key")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    # ``top`` holds at most k rows, so the grid of every top company with every
-    # status value is bounded by k times the number of status values.
-    grid = statuses.crossJoin(top)
+    # ``top`` holds at most k rows: it is attached to every status value as one
+    # array of k entries and exploded, giving the k-by-statuses grid of pairs.
+    top_list = top.agg(F.collect_list(F.struct("_company_key", "company_name")))
+    grid = statuses.select("*", F.inline(top_list.scalar()))
     return grid.join(counts, ["_company_key", "_status_key"], "left").select(
         "company_name", "status", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )

@@ -97,7 +97,7 @@ def test_plan_audit_of_every_read_only_job(spark, sample_dir):
     import inspect
 
     folder = sample_dir("sf0.001")
-    allowed_products = {"status_crosstab"}
+    allowed_products = set()
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name == "enriched":
             continue
