@@ -51,3 +51,17 @@ def test_smallest_spelling_and_top_groups(spark):
     assert got == {"acme": "ACME", "b": "b", "c": None}
     top = rows_of_top_groups(df, F.col("k"), k=1)
     assert collections.Counter(r["k"] for r in top.collect()) == {"acme": 2}
+
+
+def test_value_counts_and_preview(spark):
+    from scarcity.plans.profile import preview, value_counts
+
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,), ("c",), ("b",)], "v string")
+    assert [tuple(r) for r in value_counts(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1)]
+    assert [tuple(r) for r in value_counts(df, "v", n=1).collect()] == [("a", 2)]
+    E = spark.createDataFrame(
+        [(p, "g", "c", "s", None, None, None, None) for p in ["02", None, "01"]],
+        "package_ndc string, shortage_generic_name string, company_name string, status string, "
+        "therapeutic_category string, initial_posting_date string, update_date string, shortage_dosage_form string",
+    )
+    assert [r["package_ndc"] for r in preview(E, n=2).collect()] == [None, "01"]
