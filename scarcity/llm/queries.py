@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, source_mix, token_counts
+from . import byte_bpe, quality, secrets, source_mix, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | No
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks, encoded), 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known format, and where."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [secrets.number_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secrets.FORMATS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.listed(F.col("known")), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
