@@ -26,10 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .token_counts import REMEMBERED, ship_file
+from .token_counts import ship_file
 
 #: Pre-token pattern that the public byte-level rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pre-tokens that a worker remembers; it starts afresh beyond.
+REMEMBERED = 100_000
+#: Texts handed back to Spark at a time.
+BATCH = 500
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 ROW = "_long_text"
@@ -70,11 +74,18 @@ def _token_bytes(file_name: str) -> list[bytes]:
     return known
 
 
+def _few(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same values in smaller batches, so that results take little memory at once."""
+    for values in batches:
+        for start in range(0, len(values), BATCH):
+            yield values[start : start + BATCH]
+
+
 def _encoded(text: Column, name: str, pattern: str) -> Column:
     @F.pandas_udf("binary")
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         split, ids = regex.compile(pattern).findall, _pieces(name).__getitem__
-        for texts in batches:
+        for texts in _few(batches):
             yield pd.Series([b"".join(map(ids, split(t))) if t else b"" for t in texts], dtype=object)
 
     return encode_texts.asNondeterministic()(text)  # so that Spark never runs it twice for a row
@@ -170,7 +181,7 @@ def decode(ids: Column, ranks: str, df: DataFrame) -> Column:
     @F.pandas_udf("binary")
     def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = _token_bytes(name).__getitem__
-        for values in batches:
+        for values in _few(batches):
             yield pd.Series(
                 [None if v is None else b"".join(map(token, np.frombuffer(v, "<u4").tolist())) for v in values], dtype=object
             )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, quality, secrets, source_mix, token_counts
+from . import byte_bpe, near_duplicates, quality, secret_scan, source_mix, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,11 +64,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: how many of each known format, and where."""
-    found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [secrets.number_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secrets.FORMATS]
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [secret_scan.number_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secret_scan.FORMATS]
     return found.select(
         "doc_id",
         *counts,
-        F.sha2(secrets.listed(F.col("known")), 256).alias("base_sha256"),
-        secrets.listed(F.col("spans")).alias("spans"),
+        F.sha2(secret_scan.listed(F.col("known")), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, by its two-word shingles."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, near_duplicates.Similarity(shingle_words=2))
