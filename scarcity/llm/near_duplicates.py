@@ -8,8 +8,8 @@ second: 20 band hashes serve 100 tables. Candidates are confirmed on the full se
 No group of candidates is expanded into all its pairs. Documents with equal sets
 are one representative from the start. In each table bucket the members are
 compared with two pivots, and the confirmed links are joined to components. Only
-where a bucket still spans several components are the remaining pairs between
-them compared, so no link between candidates is lost.
+where a bucket still spans several components is the rest compared, in blocks, so
+no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from .storage import stored
 BANDS, BAND_ROWS = 10, 3
 #: Shingles hashed at once, which bounds a worker's memory for very long texts.
 BLOCK = 1 << 14
+#: Documents on either side of one comparison within a family.
+FAMILY_BLOCK = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, (2 * BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -115,6 +117,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
+def _shared(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets in ``x`` with all sets in ``y``."""
+    rows = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (x, y)]
+    both, place = np.unique(np.concatenate([*x, *y]), return_inverse=True)
+    columns = place[: len(rows[0])], place[len(rows[0]) :]
+    shared = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, len(both), BLOCK):
+        tables = []
+        for sets, row, column in zip((x, y), rows, columns, strict=True):
+            inside = (column >= start) & (column < start + BLOCK)
+            table = np.zeros((len(sets), min(BLOCK, len(both) - start)), np.float32)
+            table[row[inside], column[inside] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components of each family. What stands outside the
+    family's largest component is compared with all of the family, block by block;
+    each block reports one link from a document to a component."""
+    outside = F.col("component") != F.col("largest")
+    sizes = families.groupBy("largest").agg(
+        F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("all_blocks"),
+        F.ceil(F.count_if(outside) / FAMILY_BLOCK).cast("int").alias("outside_blocks"),
+    )
+    rows = families.join(sizes, "largest").join(sets, "id")
+
+    def dealt(part: DataFrame, own: str, other: str, blocks: str, others: str) -> DataFrame:
+        return part.select(
+            "largest",
+            F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other),
+            "id",
+            "component",
+            "set",
+        ).toDF("largest", own, other, "id", "component", "set")  # columns of its own, as both sides come from one table
+
+    x = dealt(rows.where(outside), "x", "y", "outside_blocks", "all_blocks")
+    y = dealt(rows.where("outside_blocks > 0"), "y", "x", "all_blocks", "outside_blocks")
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            a, b = ([np.frombuffer(s, np.uint64) for s in side["set"]] for side in (left, right))
+            shared = _shared(a, b)
+            total = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b]) - shared
+            linked = (100 * shared.astype(np.int64) >= percent * total.astype(np.int64)) & (
+                left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+            )
+            for i in np.flatnonzero(linked.any(axis=1)):
+                reached = right[linked[i]].drop_duplicates("component")
+                found += [(left["id"].iloc[i], other) for other in reached["id"]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    kind = dict(families.dtypes)["id"]
+    keys = ["largest", "x", "y"]
+    return x.groupBy(*keys).cogroup(y.groupBy(*keys)).applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame, like: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -171,32 +233,14 @@ def near_duplicates(
         .agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("largest"))
         .where("components > 1")
     )
-    open_rows = (
+    # A family is all that shares an open bucket with one such component.
+    families = stored(
         placed.join(largest, "bucket")
-        .join(distinct.select("id", "bands", "n_shingles"), "id")
-        .select("bucket", "id", "component", "largest", "bands", "n_shingles")
+        .groupBy("largest", "id", "component")
+        .agg(F.lit(1).alias("_"))
+        .select("largest", "id", "component")
     )
-    x = open_rows.where("component != largest").alias("x")
-    y = open_rows.select("bucket", "id", "component", "largest", "bands", "n_shingles").alias("y")
-
-    def first_equal(start: int) -> Column:
-        """First band of a collection on which both agree."""
-        same = F.zip_with(
-            F.slice("x.bands", start + 1, BANDS), F.slice("y.bands", start + 1, BANDS), lambda p, q: p == q
-        )
-        return F.array_position(same, True).cast("int") - 1
-
-    i, j = first_equal(0), first_equal(BANDS)
-    first_table = F.xxhash64(F.get("x.bands", i), F.get("x.bands", BANDS + j), i * BANDS + j)
-    rest = x.join(
-        y,
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-        & (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * like.percent)
-        & (first_table == F.col("x.bucket")),  # each pair once, however many buckets it shares
-    ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    more = stored(_confirmed(rest.distinct(), sets, like.percent))
+    more = stored(_links_in_families(families, sets, like.percent))
     if not more.isEmpty():
         component = connected_components(links.union(more))
     found = (
