@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, near_duplicates, quality, secret_scan, source_mix, token_counts
+from . import byte_bpe, language, near_duplicates, quality, secret_scan, source_mix, token_counts, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, by its two-word shingles."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, near_duplicates.Similarity(shingle_words=2))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings most similar to every fiftieth one, by integer inner product."""
+    table = _table(spark, data_dir, "embeddings")
+    vectors = table.select("vec_id", vector_search.scaled(F.col("embedding"), 256).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5, "vec_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out)
+    model = language.train(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language.detect(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
