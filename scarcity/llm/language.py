@@ -12,9 +12,9 @@ different languages are spliced into sequences that switch.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 15
-PER_WORD = 24
+PER_WORD = 18
 #: Distinct words that a worker remembers; it starts afresh beyond.
 REMEMBERED = 200_000
 UNKNOWN = "und"
+#: Punctuation that may stand around a word.
+MARKS = "\"'.,;:!?()[]{}<>*#-_/\\|«»„“”‘’¿¡…"
 
 
 @dataclass(frozen=True)
@@ -35,29 +37,29 @@ class Training:
     sequence_words: int = 48
     #: Chance that a training sequence changes to another text after a word.
     switch: float = 0.04
-    rounds: int = 40
+    rounds: int = 25
     rate: float = 0.3
 
 
-def features(word: str) -> list[int] | None:
+def features(word: str) -> list[int]:
     """Hashed features of a word; none if it has no letter."""
-    word = word.lower().strip("\"'.,;:!?()[]{}<>*#-_/\\|«»„“”‘’¿¡…")
-    if not any(map(str.isalpha, word)):
-        return None
-    marked = f"^{word[:40]}$"
-    found = {f"w{word}"} | {f"p{word[:n]}" for n in (1, 2, 3)} | {f"s{word[-n:]}" for n in (1, 2, 3)}
-    grams = [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
-    hashed = [zlib.crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in sorted(found) + grams]
-    return hashed[:PER_WORD]
+    if not word.isalpha():
+        word = word.strip(MARKS)
+        if not any(map(str.isalpha, word)):
+            return []
+    marked = f"^{word.lower()}$".encode("utf-8", "surrogatepass")
+    found = [crc32(marked, 1)]  # the word itself
+    found += [crc32(marked[:n], 2) for n in (2, 3, 4)]
+    found += [crc32(marked[-n:], 3) for n in (2, 3, 4)]
+    found += [crc32(marked[i : i + 3]) for i in range(min(len(marked) - 2, PER_WORD - 7))]
+    return found
 
 
 def _table(words: list[str]) -> np.ndarray:
     """Feature numbers of each word, filled up with the one that has no weight."""
-    table = np.full((len(words), PER_WORD), FEATURES, np.int32)
-    for i, word in enumerate(words):
-        found = features(word) or []
-        table[i, : len(found)] = found
-    return table
+    none = [FEATURES] * PER_WORD
+    rows = [[f % FEATURES for f in features(word)] for word in words]
+    return np.array([row + none[len(row) :] for row in rows], np.int32).reshape(-1, PER_WORD)
 
 
 def forward_backward(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ def fit(texts: list[tuple[str, str]], how: Training = Training()) -> Model | Non
     if not coded:
         return None
     table, n, length = _table(list(numbers)), len(labels), how.sequence_words
-    count = max(64, min(4000, sum(len(words) for words, _ in coded) // length))
+    count = max(64, min(2000, sum(len(words) for words, _ in coded) // length))
     by_label = [[words for words, label in coded if label == i] for i in range(n)]
     present = [i for i in range(n) if by_label[i]]
     words, truth = np.zeros((length, count), np.int64), np.zeros((length, count), np.int64)
