@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, language, near_duplicates, quality, secret_scan, source_mix, token_counts, vector_search
+from . import (
+    byte_bpe,
+    language,
+    near_duplicates,
+    private_data,
+    quality,
+    secret_scan,
+    source_mix,
+    token_counts,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +104,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where("not held_out"))
     found = docs.select("doc_id", "held_out", language.detect(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind in a strict format, and where."""
+    docs = _table(spark, data_dir, "documents")
+    found = docs.select("doc_id", private_data.find(F.col("text")).alias("found")).select("doc_id", "found.*")
+    return found.select(
+        "doc_id",
+        *[private_data.number_of(F.col("strict"), kind).alias(f"n_{kind}") for kind in private_data.KINDS],
+        F.sha2(private_data.listed(F.col("strict")), 256).alias("base_sha256"),
+        private_data.listed(F.col("spans")).alias("spans"),
+    )
