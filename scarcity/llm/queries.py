@@ -18,6 +18,7 @@ from . import (
     near_duplicates,
     private_data,
     quality,
+    repeated_passages,
     secret_scan,
     source_mix,
     token_counts,
@@ -116,3 +117,13 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(private_data.listed(F.col("strict")), 256).alias("base_sha256"),
         private_data.listed(F.col("spans")).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat in passages of 400 bytes, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("digest"))
+    found = repeated_passages.without_repeats(whole)
+    kept = F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept)
