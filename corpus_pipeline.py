@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scarcity.llm import byte_bpe, quality, source_mix
+from scarcity.llm import byte_bpe, near_duplicates, private_data, quality, source_mix
 from scarcity.llm.storage import stored
 
 
@@ -20,6 +21,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.clean(docs)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
+def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with placeholders for personal data."""
+    return docs.withColumn("text", private_data.redact(F.col("text")))
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for."""
     return source_mix.emit(source_mix.mix_sources(docs)).select(*docs.columns)
@@ -33,6 +44,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", one_of_each),
+    ("personal data", without_private_data),
     ("source mixing", mixed_sources),
     ("token ids", token_ids),
 ]
