@@ -13,6 +13,7 @@ which windows repeat. Texts that are equal as a whole go through once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from .storage import stored
 GRAM = 16
 #: Suffixes in one sorted run, and in one merged part, about.
 RUN, PART = 50_000, 20_000
+#: Neighbours an anchor is compared with before its open windows are looked up.
+NEIGHBOURS = 16
 
 
 def anchors(text: bytes, length: int) -> np.ndarray:
@@ -149,6 +152,7 @@ class _Suffix:
     first: int
     last: int
     before: bytes
+    after: bytes
 
 
 def repeated_windows(group: list[_Suffix], shared: list[int], length: int) -> Iterator[tuple[int, int, int]]:
@@ -163,14 +167,15 @@ def repeated_windows(group: list[_Suffix], shared: list[int], length: int) -> It
     for i, j in zip(order, order[1:]):
         both = shared_prefix(group[i].before, group[j].before)
         most[i], most[j] = max(most[i], both), max(most[j], both)
+    still_open: dict[int, list[int]] = {}
     for i, x in enumerate(group):
         # A window that begins n bytes before the anchor needs n equal bytes there and length - n from there on.
         limit, reached = min(most[i], x.at - x.first), x.at - x.last - 1
         down, up = i, i + 1
         below, above = (shared[i] if i else 0), (shared[up] if up < len(group) else 0)
-        while reached < limit:
+        for _ in range(NEIGHBOURS):
             right = max(below, above)
-            if length - right > limit or not right:
+            if reached >= limit or length - right > limit or not right:
                 break
             if below >= above:
                 down -= 1
@@ -183,6 +188,18 @@ def repeated_windows(group: list[_Suffix], shared: list[int], length: int) -> It
             if left >= nearest:
                 yield x.text, x.at - left, x.at - nearest + length
                 reached = left
+        else:
+            for n in range(max(reached + 1, length - max(below, above)), limit + 1):
+                still_open.setdefault(n, []).append(i)
+    # What many neighbours left open is looked up among all windows that begin as far before their anchor.
+    for n, asking in still_open.items():
+        windows = [
+            x.before[:n][::-1] + x.after[: length - n] if x.at - x.last <= n <= x.at - x.first else None for x in group
+        ]
+        seen = Counter(windows)
+        for i in asking:
+            if seen[windows[i]] > 1:
+                yield group[i].text, group[i].at - n, group[i].at - n + length
 
 
 def _runs(rows: DataFrame, length: int, parts: int) -> DataFrame:
@@ -224,7 +241,7 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
         places = np.frombuffer(run.places, np.int64).reshape(-1, 4).tolist()
         strings, lefts = decoded(run.sizes, run.rests), decoded(run.before_sizes, run.before_rests)
         for place, (known, string), (_, left) in zip(places, strings, lefts, strict=True):
-            yield known, string, _Suffix(*place, left)
+            yield known, string, _Suffix(*place, left, string)
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         found, group, shared = [], [], []
