@@ -62,4 +62,4 @@ def duration_days(
 def is_malformed_date(col: Column | str) -> Column:
     """Non-empty text that is not exactly eight ASCII digits (shape only)."""
     c = _col(col)
-    return c.isNotNull() & (c != "") & ~c.rlike(r"^[0-9]{8}$")
+    return c.isNotNull() & (c != "") & ~c.rlike(r"^[0-9]{8}\z")

@@ -19,7 +19,7 @@ def rounded_ratio(num: Column, den: Column, scale: int = 0) -> Column:
     d = den.cast("long")
     a = F.abs(n) * (2 * factor) + d
     b = d * 2
-    magnitude = ((a - F.pmod(a, b)) / b).cast("long")
+    magnitude = F.call_function("div", a, F.nullif(b, F.lit(0)))
     value = F.when(magnitude == 0, F.lit(0.0)).otherwise(
         F.signum(n) * magnitude.cast("double") / F.lit(float(factor))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scarcity.plans import enrich as enrich_plan
 from scarcity.plans import profile, quality, reports, staging
-from scarcity.sources.raw import RawTables
+from scarcity.sources.raw import RawTables, read_as_stored
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -292,19 +292,13 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values in each column of the product catalogue."""
-    return profile.null_profile(_raw(spark, data_dir).products)
+    return profile.null_profile(read_as_stored(spark, data_dir, "ndc_products"))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of each raw table."""
-    raw = _raw(spark, data_dir)
-    return profile.table_shape(
-        {
-            "ndc_products": raw.products,
-            "shortage_notices": raw.notices,
-            "feed_envelopes": raw.envelopes,
-        }
-    )
+    names = ["ndc_products", "shortage_notices", "feed_envelopes"]
+    return profile.table_shape({name: read_as_stored(spark, data_dir, name) for name in names})
 
 
 def first_enriched_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -109,7 +109,7 @@ def _duration_aggregates(d: str = "_duration") -> list:
     s = F.sum(x)
     ss = F.sum(x * x)
     var_num = (n.cast("decimal(38,0)") * ss.cast("decimal(38,0)") - s.cast("decimal(38,0)") * s.cast("decimal(38,0)"))
-    var = var_num.cast("double") / (n * (n - 1)).cast("double")
+    var = var_num.cast("double") / (n.cast("double") * (n - 1).cast("double"))
     return [
         n.alias("count"),
         (s.cast("double") / n.cast("double")).alias("mean"),

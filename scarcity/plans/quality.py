@@ -331,7 +331,7 @@ def run_checks(
             rows += [(name, r["metric"], r["value"], r["result"], None) for r in got]
         except Exception as exc:  # a failing check is reported, not raised
             failed = True
-            message = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+            message = f"{type(exc).__name__}: {exc}"
             for metric in metrics.get(name, [name]):
                 rows.append((name, metric, None, None, message))
     return CheckReport(spark.createDataFrame(rows, RESULT_SCHEMA), failed)

@@ -599,5 +599,7 @@ def company_age_bands(E: DataFrame, as_of: dt.date | str | None = None) -> DataF
     return (
         rows.groupBy(fold_case("company_name").alias("_company_key"), band.alias("age_band"))
         .agg(smallest_spelling("company_name").alias("company_name"), F.count(F.lit(1)).alias("shortage_count"))
+        # One spelling for all bands of a company; a company has at most one row per band here.
+        .withColumn("company_name", F.min("company_name").over(Window.partitionBy("_company_key")))
         .select("company_name", "age_band", "shortage_count")
     )

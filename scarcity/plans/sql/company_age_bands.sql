@@ -1,4 +1,4 @@
-SELECT min(company_name) AS company_name, age_band, CAST(count(*) AS BIGINT) AS shortage_count
+SELECT min(min(company_name)) OVER (PARTITION BY company_key) AS company_name, age_band, CAST(count(*) AS BIGINT) AS shortage_count
 FROM (SELECT company_key, company_name,
              CASE WHEN age IS NULL THEN 'unknown'
                   WHEN age < 90 THEN 'under 90 days'

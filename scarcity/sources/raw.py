@@ -15,6 +15,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Raw table ``name`` with the columns that its files have, to profile it."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Lazily read raw tables of one data folder."""

@@ -19,7 +19,8 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,7 +69,10 @@ class SnapshotStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except Exception:  # no commit yet: the folder does not exist
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No commit yet: the folder does not exist.
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed_ids(self, kind: str) -> list[str]:
@@ -117,19 +121,16 @@ def append_table(df: DataFrame, table: str, batch_size: int | None = None, jdbc_
                  jdbc_properties: dict | None = None) -> int:
     """Append ``df`` to a catalog table by column name (or to a database table
     over JDBC, in batches of ``batch_size`` rows) and return the rows appended."""
-    df = df.cache()
-    try:
-        rows = df.count()
-        if jdbc_url:
-            props = dict(jdbc_properties or {})
-            if batch_size:
-                props["batchsize"] = str(batch_size)
-            df.write.mode("append").jdbc(jdbc_url, table, properties=props)
-        elif df.sparkSession.catalog.tableExists(table):
-            target = df.sparkSession.table(table).columns
-            df.select(*target).write.mode("append").insertInto(table)
-        else:
-            df.write.mode("append").saveAsTable(table)
-        return rows
-    finally:
-        df.unpersist()
+    spark, written = df.sparkSession, Observation()
+    if not jdbc_url and spark.catalog.tableExists(table):
+        df.select(*spark.table(table).columns).observe(written, F.count("*").alias("rows")).write.insertInto(table)
+        return written.get["rows"]
+    df = df.observe(written, F.count("*").alias("rows"))
+    if jdbc_url:
+        props = dict(jdbc_properties or {})
+        if batch_size:
+            props["batchsize"] = str(batch_size)
+        df.write.mode("append").jdbc(jdbc_url, table, properties=props)
+    else:
+        df.write.mode("append").saveAsTable(table)
+    return written.get["rows"]

@@ -117,12 +117,12 @@ def test_checks_continue_past_a_failing_check(spark, clean):
     E = jobs.enriched(spark, clean, numbered=True)
 
     def broken(df):
-        return df.select(F.assert_true(F.lit(False), "made-up failure").alias("metric"))
+        return df.select(F.assert_true(F.lit(False), "made-up failure\nsecond line").alias("metric"))
 
     report = run_checks(E, {"broken": broken, "duplicate_ids": DEFAULT_CHECKS["duplicate_ids"]})
     rows = {r["metric"]: r for r in report.results.collect()}
     assert report.failed
-    assert rows["broken"]["value"] is None and "made-up failure" in rows["broken"]["error"]
+    assert rows["broken"]["value"] is None and "made-up failure\nsecond line" in rows["broken"]["error"]
     assert rows["duplicate_shortage_ids"]["value"] == "0"
 
 

@@ -45,9 +45,9 @@ def test_days_active_can_be_negative(spark):
 
 
 def test_malformed_date_checks_shape_only(spark):
-    df = one_col(spark, ["20240230", "2024-01-11", "20230115.0", "", None, "２０２４０１０１"])
+    df = one_col(spark, ["20240230", "2024-01-11", "20230115.0", "", None, "２０２４０１０１", "20240101\n"])
     got = [r[0] for r in df.select(is_malformed_date("v")).collect()]
-    assert got == [False, True, True, False, False, True]
+    assert got == [False, True, True, False, False, True, True]
 
 
 def test_blank_means_null_or_only_spaces(spark):
@@ -75,7 +75,8 @@ def test_route_rules_catch_iv_inside_words(spark):
 @pytest.mark.parametrize(
     "num, den, scale, want",
     [(5, 2, 0, 3.0), (-5, 2, 0, -3.0), (1, 3, 2, 0.33), (2, 3, 2, 0.67), (1, 8, 2, 0.13),
-     (-1, 8, 2, -0.13), (1, 3, 0, 0.0), (-1, 3, 0, 0.0), (7, 0, 2, None), (200, 3, 1, 66.7)],
+     (-1, 8, 2, -0.13), (1, 3, 0, 0.0), (-1, 3, 0, 0.0), (7, 0, 2, None), (200, 3, 1, 66.7),
+     (9_999_999_999_999 * 100, 10_000_000_000_000, 2, 100.0), (3_333_349_999_999 * 100, 10_000_000_000_000, 2, 33.33)],
 )
 def test_rounding_is_exact_half_away_from_zero(spark, num, den, scale, want):
     df = spark.createDataFrame([(num, den)], "n long, d long")
