@@ -90,6 +90,11 @@ class Model:
     weights: np.ndarray
     steps: np.ndarray
 
+    @property
+    def name(self) -> tuple:
+        """Equal for equal models."""
+        return (*self.labels, crc32(self.weights.tobytes()), crc32(self.steps.tobytes()))
+
 
 def fit(texts: list[tuple[str, str]], how: Training = Training()) -> Model | None:
     """Train on (text, label) pairs; None if they hold no word."""
@@ -186,6 +191,17 @@ class Labeller:
         return found
 
 
+_LABELLERS: dict[tuple, Labeller] = {}
+
+
+def _labeller(model: Model) -> Labeller:
+    """The worker's labeller for a model, with the words it knows from earlier tasks."""
+    if model.name not in _LABELLERS:
+        _LABELLERS.clear()
+        _LABELLERS[model.name] = Labeller(model)
+    return _LABELLERS[model.name]
+
+
 def train(docs: DataFrame, how: Training = Training(), text: str = "text", label: str = "lang") -> Model | None:
     """Fit a model on a sample of the labelled rows, drawn by the hash of their text."""
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("t"), F.col(label).alias("l"))
@@ -207,7 +223,7 @@ def detect(text: Column, model: Model | None) -> Column:
 
     @F.pandas_udf("language string, score double")
     def detected(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller = Labeller(model) if model else None
+        labeller = _labeller(model) if model else None
         for texts in batches:
             for start in range(0, len(texts), 1000):
                 part = [t or "" for t in texts[start : start + 1000]]
