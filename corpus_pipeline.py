@@ -18,7 +18,7 @@ from scarcity.llm.storage import stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without boilerplate lines."""
-    return quality.clean(docs)
+    return quality.clean(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with placeholders for personal data."""
-    return docs.withColumn("text", private_data.redact(F.col("text")))
+    redacted = docs.withColumn("text", private_data.redact(F.col("text")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
