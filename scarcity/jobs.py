@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from scarcity.plans import enrich as enrich_plan
-from scarcity.plans import profile, quality, reports, staging
+from scarcity.plans import episodes, profile, quality, reports, staging, supply
 from scarcity.sources.raw import RawTables, read_as_stored
 
 
@@ -565,3 +565,40 @@ def notice_arrival_lag(spark: SparkSession, data_dir: str, late_after_days: int
     """How late shortage notices arrive after their update date, per month."""
     notices = _raw(spark, data_dir).notices
     return quality.notice_arrival_lag(staging.flatten_notices(notices, keep=("received_at",)), late_after_days)
+
+
+def _package_catalogue(raw: RawTables, with_products: bool = False) -> DataFrame:
+    """One row per package code of the raw catalogue."""
+    return enrich_plan.catalogue(
+        staging.flatten_products(raw.products), staging.explode_packaging(raw.products), with_products
+    )
+
+
+def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans during which each package was continuously reported short, with their length,
+    to compare branded and generic drugs."""
+    raw = _raw(spark, data_dir)
+    return episodes.shortage_episodes(staging.flatten_notices(raw.notices), _package_catalogue(raw, with_products=True))
+
+
+def active_shortages_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortage trend: packages short at the end of each month, with the shortages that began
+    and ended in it."""
+    return episodes.active_shortages_by_month(episodes.episodes(staging.flatten_notices(_raw(spark, data_dir).notices)))
+
+
+def alternative_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every drug with a product currently short, the equivalent products that are not
+    short and the labelers that offer them."""
+    raw = _raw(spark, data_dir)
+    return supply.alternative_supply(
+        staging.flatten_products(raw.products), staging.flatten_notices(raw.notices), _package_catalogue(raw)
+    )
+
+
+def labeler_portfolio_overlap(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Products that the catalogue or its landed deliveries list under several labeler
+    spellings, with the companies whose portfolio counts them."""
+    listings = [staging.flatten_products(_raw(spark, data_dir).products), ingest_ndc_envelopes(spark, data_dir, store_root)]
+    both = listings[0].select("product_ndc", "labeler_name").union(listings[1].select("product_ndc", "labeler_name"))
+    return supply.labeler_portfolio_overlap(both, enriched(spark, data_dir))

@@ -2,10 +2,9 @@
 one snapshot, build the enriched table from that snapshot and publish the
 report views over it.
 
-Every step reads only committed snapshots, and a snapshot is committed only
-after all of its tables are written, so a run stopped at any point can simply
-be rerun: it repeats the unfinished steps and ends in the state of an
-uninterrupted run.
+A snapshot is committed only after all of its tables are written, so a run
+stopped at any point leaves the previous tables current and can simply be rerun:
+it ends in the state of an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -39,16 +38,19 @@ def _reduce_keeping_null_keys(df: DataFrame, key: str, order: list[str]) -> Data
     return reduced.unionByName(df.where(F.col(key).isNull()))
 
 
+def unique_keys(products_staged: DataFrame, packages_staged: DataFrame) -> dict[str, DataFrame]:
+    """The product and package tables that a refresh publishes: repeated codes
+    reduced to their earliest marketing start, nulls last."""
+    return {
+        "raw_ndc": _reduce_keeping_null_keys(products_staged, "product_ndc", ["marketing_start_date"]),
+        "raw_ndc_packaging": _reduce_keeping_null_keys(packages_staged, "package_ndc", ["marketing_start_date"]),
+    }
+
+
 def candidate_tables(products: DataFrame, notices: DataFrame) -> dict[str, DataFrame]:
-    """The four staged tables a refresh would publish (repeated product and
-    package codes reduced to their earliest marketing start, nulls last)."""
+    """The four staged tables a refresh would publish."""
     return {
-        "raw_ndc": _reduce_keeping_null_keys(
-            staging.flatten_products(products), "product_ndc", ["marketing_start_date"]
-        ),
-        "raw_ndc_packaging": _reduce_keeping_null_keys(
-            staging.explode_packaging(products), "package_ndc", ["marketing_start_date"]
-        ),
+        **unique_keys(staging.flatten_products(products), staging.explode_packaging(products)),
         "raw_drug_shortages": staging.stage_notices(notices),
         "shortage_contacts": staging.extract_contacts(notices),
     }
@@ -149,17 +151,6 @@ def publish_views(E: DataFrame, global_views: bool = False) -> list[str]:
     return names
 
 
-STEPS = [
-    "stage_products",
-    "stage_packages",
-    "stage_notices",
-    "stage_contacts",
-    "validate",
-    "publish",
-    "enrich",
-    "publish_views",
-]
-
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -171,9 +162,13 @@ STEP_SCHEMA = T.StructType(
 
 def end_to_end(store: SnapshotStore, products: DataFrame, notices: DataFrame) -> DataFrame:
     """Run the refresh steps in order, stopping at the first failure; later
-    steps are reported as skipped. Staging writes into a new uncommitted
-    snapshot, validation reads those files, and only a clean validation
-    commits them; enrichment reads the committed snapshot."""
+    steps are reported as skipped.
+
+    All tables go into one new snapshot folder. The whole catalogue is staged
+    there; validation and publishing reduce it to unique codes, while the enriched
+    table is built from the whole of it, by the same rules as on its own. A single
+    commit in the last step makes the staged and the enriched tables current
+    together, so a run that fails or stops earlier changes nothing for readers."""
     spark = store.spark
     sid = new_snapshot_id()
     results: list[tuple] = []
@@ -192,43 +187,41 @@ def end_to_end(store: SnapshotStore, products: DataFrame, notices: DataFrame) ->
         results.append((step, "done" if ok else "failed", count))
         failed = failed or not ok
 
-    cands = candidate_tables(products, notices)
-    staged_names = {
-        "stage_products": "raw_ndc",
-        "stage_packages": "raw_ndc_packaging",
-        "stage_notices": "raw_drug_shortages",
-        "stage_contacts": "shortage_contacts",
-    }
-    written: dict[str, DataFrame] = {}
+    def written(name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(store.write(sid, name, df))
+
+    staged: dict[str, DataFrame] = {}
 
-    def stage(table: str):
-        store.write(sid, table, cands[table])
-        written[table] = spark.read.schema(STAGED_TABLES[table]).parquet(store.table_path(sid, table))
-        return True, written[table].count()
+    def stage(table: str, name: str, build, source: DataFrame):
+        staged[table] = written(name, build(source), STAGED_TABLES[table])
+        return True, staged[table].count()
 
-    for step, table in staged_names.items():
-        run(step, lambda t=table: stage(t))
+    def candidates() -> dict[str, DataFrame]:
+        return staged | unique_keys(staged["raw_ndc"], staged["raw_ndc_packaging"])
 
     def validate():
-        total = sum(r["violations"] for r in violations(written).collect())
+        total = sum(r["violations"] for r in violations(candidates()).collect())
         return total == 0, total
 
     def publish():
-        store.commit(sid, STAGED, list(STAGED_TABLES))
+        for table in ("raw_ndc", "raw_ndc_packaging"):
+            store.write(sid, table, candidates()[table])
         return True, None
 
-    enriched: dict[str, DataFrame] = {}
-
     def enrich():
-        staged = {t: store.read(STAGED, t, STAGED_TABLES[t]) for t in STAGED_TABLES}
-        E = build_enriched(store, staged["raw_drug_shortages"], staged["raw_ndc"], staged["raw_ndc_packaging"])
-        enriched["E"] = E
+        catalogue = enrich_plan.catalogue(staged["raw_ndc"], staged["raw_ndc_packaging"])
+        E = written(ENRICHED_TABLE, enrich_plan.enrich(staged["raw_drug_shortages"], catalogue), SHORTAGES_WITH_NDC)
         return True, E.count()
 
     def views():
-        publish_views(enriched["E"])
+        store.commit_together(sid, {STAGED: list(STAGED_TABLES), ENRICHED: [ENRICHED_TABLE]})
+        publish_views(store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC))
         return True, None
 
+    run("stage_products", lambda: stage("raw_ndc", "all_products", staging.flatten_products, products))
+    run("stage_packages", lambda: stage("raw_ndc_packaging", "all_packages", staging.explode_packaging, products))
+    run("stage_notices", lambda: stage("raw_drug_shortages", "raw_drug_shortages", staging.stage_notices, notices))
+    run("stage_contacts", lambda: stage("shortage_contacts", "shortage_contacts", staging.extract_contacts, notices))
     run("validate", validate)
     run("publish", publish)
     run("enrich", enrich)

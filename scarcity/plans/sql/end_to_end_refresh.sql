@@ -44,8 +44,8 @@ refresh_totals AS (
 )
 SELECT step, outcome, CAST(row_count AS BIGINT) AS row_count
 FROM (
-    SELECT 1 AS pos, 'stage_products' AS step, 'done' AS outcome, (SELECT candidate_rows FROM table_checks WHERE table_name = 'raw_ndc') AS row_count
-    UNION ALL SELECT 2, 'stage_packages', 'done', (SELECT candidate_rows FROM table_checks WHERE table_name = 'raw_ndc_packaging')
+    SELECT 1 AS pos, 'stage_products' AS step, 'done' AS outcome, (SELECT count(*) FROM raw_ndc) AS row_count
+    UNION ALL SELECT 2, 'stage_packages', 'done', (SELECT count(*) FROM raw_ndc_packaging)
     UNION ALL SELECT 3, 'stage_notices', 'done', (SELECT candidate_rows FROM table_checks WHERE table_name = 'raw_drug_shortages')
     UNION ALL SELECT 4, 'stage_contacts', 'done', (SELECT candidate_rows FROM table_checks WHERE table_name = 'shortage_contacts')
     UNION ALL SELECT 5, 'validate', CASE WHEN ok THEN 'done' ELSE 'failed' END, total FROM refresh_totals

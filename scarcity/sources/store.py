@@ -61,8 +61,13 @@ class SnapshotStore:
         return path
 
     def commit(self, snapshot_id: str, kind: str, tables: list[str]) -> None:
-        record = [(snapshot_id, kind, list(tables), dt.datetime.now(dt.timezone.utc).isoformat())]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        self.commit_together(snapshot_id, {kind: tables})
+
+    def commit_together(self, snapshot_id: str, kinds: Mapping[str, list[str]]) -> None:
+        """Make the tables of several kinds current at once: their records share one file."""
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        records = [(snapshot_id, kind, list(tables), now) for kind, tables in kinds.items()]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.root}/_commits"
         )
 
