@@ -5,7 +5,8 @@
     python -m scarcity manufacturer_scorecard /data/medicine-supply --out /reports/scorecard --format parquet
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so settings are
-taken from ``spark-submit`` or the cluster's defaults.
+taken from ``spark-submit`` or the cluster's defaults. The exit code is 1 when a check
+reports FAIL or could not run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from scarcity import jobs
 
 
@@ -25,6 +29,12 @@ def job_names() -> list[str]:
     )
 
 
+def reports_failure(result: DataFrame) -> bool:
+    """Whether a table of check results holds a FAIL or an error."""
+    signs = {"result": F.col("result") == "FAIL", "error": F.col("error").isNotNull()}
+    return any(not result.where(sign).isEmpty() for column, sign in signs.items() if column in result.columns)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m scarcity", description="Run a scarcity job.")
     parser.add_argument("job", help="job name, or 'list' to list the jobs")
@@ -56,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         writer.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(reports_failure(result))
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and the folder that holds the raw
-tables (``ndc_products``, ``shortage_notices``, ``feed_envelopes`` as
-``<name>.parquet``) and returns the result as a lazy DataFrame.
+tables (``ndc_products``, ``shortage_notices``, ``feed_envelopes``, ``feed_archives``
+as ``<name>.parquet``) and returns the result as a lazy DataFrame.
 
 Jobs that store tables write under a store folder; by default a fresh folder
 under the session's warehouse directory (``spark.sql.warehouse.dir``).
@@ -480,6 +480,51 @@ def run_quality_checks(spark: SparkSession, data_dir: str, store_root: str | Non
     return refresh.run_quality_checks(_store(spark, store_root), E).results
 
 
+def quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    store_root: str | None = None,
+    thresholds: dict[str, quality.Limits] = quality.DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Hold the stored enriched table against thresholds; it is built first if the
+    store has none. On the command line a FAIL fails the run."""
+    from scarcity.plans import refresh
+
+    store = _store(spark, store_root)
+    if store.current_id(refresh.ENRICHED) is None:
+        build_enriched_shortages(spark, data_dir, store.root)
+    return refresh.quality_gate(store, thresholds).results
+
+
+def check_published_snapshot(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Which tables and views a refresh published, and how many rows each holds, seen
+    from a new session. An empty store is refreshed first."""
+    from scarcity.plans import refresh
+    from scarcity.sources.store import SnapshotStore
+
+    store = _store(spark, store_root)
+    if store.commits().isEmpty():
+        end_to_end_refresh(spark, data_dir, store.root)
+    found = refresh.published_objects(SnapshotStore(spark.newSession(), store.root))
+    return spark.createDataFrame(found.collect(), found.schema)  # one row per published object
+
+
+def refresh_from_archives(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Unpack the landed archives of both feeds, stage and enrich their records and
+    publish all tables together; returns the enriched table."""
+    from scarcity.plans import archive_jobs
+
+    return archive_jobs.refresh_from_archives(_store(spark, store_root), _raw(spark, data_dir).archives)
+
+
+def shortage_change_log(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Log what each new publication of the shortage feed added, removed or gave another
+    status; returns the whole log."""
+    from scarcity.plans import archive_jobs
+
+    return archive_jobs.log_shortage_changes(_store(spark, store_root), _raw(spark, data_dir).archives)
+
+
 def ingest_shortage_envelopes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load landed shortage deliveries into typed records (see
     :mod:`scarcity.sources.envelopes`) and return every loaded record."""

@@ -9,6 +9,8 @@ adaptive planner finds the catalogue small enough to broadcast).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +57,18 @@ def unique_packages(packages: DataFrame) -> DataFrame:
     )
 
 
-def unique_products(products: DataFrame) -> DataFrame:
+def unique_products(products: DataFrame, order: Sequence[str] = ("marketing_start_date",)) -> DataFrame:
     """One product row per ``product_ndc``: the earliest marketing start, nulls
     last (remaining columns break exact ties)."""
-    return keep_first(products, "product_ndc", ["marketing_start_date"])
+    return keep_first(products, "product_ndc", order)
 
 
-def catalogue(products: DataFrame, packages: DataFrame, with_products: bool = True) -> DataFrame:
+def catalogue(
+    products: DataFrame,
+    packages: DataFrame,
+    with_products: bool = True,
+    product_order: Sequence[str] = ("marketing_start_date",),
+) -> DataFrame:
     """One row per package code carrying the package and product columns under
     their enriched names. ``with_products=False`` skips the product join for
     plans that only need ``product_ndc`` and the package columns."""
@@ -73,7 +80,7 @@ def catalogue(products: DataFrame, packages: DataFrame, with_products: bool = Tr
     )
     if not with_products:
         return pk
-    pr = unique_products(products).select(
+    pr = unique_products(products, product_order).select(
         "product_ndc",
         F.col("generic_name").alias("ndc_generic_name"),
         F.col("labeler_name").alias("manufacturer"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -337,6 +338,53 @@ def run_checks(
     return CheckReport(spark.createDataFrame(rows, RESULT_SCHEMA), failed)
 
 
+# The lowest and the highest allowed value of a metric, both inclusive; None is no limit.
+Limits = tuple[float | None, float | None]
+
+# Counts that the gate takes as percentages of all rows.
+SHARES = [*CHECK_METRICS["missing_keys"], *CHECK_METRICS["invalid_dates"]]
+
+DEFAULT_THRESHOLDS: dict[str, Limits] = {
+    "total_rows": (1, None),
+    "join_success_pct": (80, None),
+    "duplicate_shortage_ids": (None, 0),
+    **{metric: (None, 5) for metric in SHARES},
+}
+
+GATE_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("lowest", T.DoubleType()),
+        T.StructField("highest", T.DoubleType()),
+        T.StructField("result", T.StringType()),
+    ]
+)
+
+
+def gate(
+    E: DataFrame,
+    thresholds: Mapping[str, Limits] = DEFAULT_THRESHOLDS,
+    checks: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> CheckReport:
+    """PASS or FAIL for every metric that has a threshold. A metric without a value
+    fails: a percentage of an empty table, or a check that raised."""
+    measured = {r["metric"]: r["value"] for r in run_checks(E, checks).results.collect()}
+    total = int(measured.get("total_rows") or 0)
+    rows = []
+    for metric, (lowest, highest) in thresholds.items():
+        value = measured.get(metric)
+        if value is not None and metric in SHARES:
+            share = Decimal(100 * int(value)) / total if total else None
+            value = share and share.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        value = None if value is None else float(value)
+        low, high = (None if limit is None else float(limit) for limit in (lowest, highest))
+        within = value is not None and (low is None or value >= low) and (high is None or value <= high)
+        rows.append((metric, value, low, high, "PASS" if within else "FAIL"))
+    results = E.sparkSession.createDataFrame(rows, GATE_SCHEMA)
+    return CheckReport(results, any(row[-1] == "FAIL" for row in rows))
+
+
 def objects_present(spark, tables: list[str], views: list[str]) -> DataFrame:
     """Which of the named tables and views exist in the session catalog, each
     with its row count; absent objects give no row."""

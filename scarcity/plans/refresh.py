@@ -27,9 +27,16 @@ LOG = logging.getLogger(__name__)
 
 STAGED = "staged"
 ENRICHED = "enriched"
+VIEWS = "views"
 CHECKS = "quality_checks"
+GATE = "quality_gate"
 ENRICHED_TABLE = "shortages_with_ndc"
 
+# The staged dosage form of a notice is its presentation text, which has no width.
+LOADED_WIDTHS = WIDTHS | {
+    "raw_drug_shortages": {c: w for c, w in WIDTHS["raw_drug_shortages"].items() if c != "dosage_form"}
+}
+
 
 def _reduce_keeping_null_keys(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """``keep_first`` per non-null key; rows with a null key are kept as they
@@ -67,7 +74,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0))
         )
         too_long = None
-        for c, w in WIDTHS.get(name, {}).items():
+        for c, w in LOADED_WIDTHS.get(name, {}).items():
             cond = F.length(c) > w
             too_long = cond if too_long is None else (too_long | cond)
         rows = df.agg(
@@ -134,7 +141,9 @@ def build_enriched(
     """Build E from staged tables, publish it as the current enriched table and
     return it read back from the store."""
     E = enrich_plan.enrich(staged_notices, enrich_plan.catalogue(products_staged, packages_staged))
-    store.publish(ENRICHED, {ENRICHED_TABLE: E})
+    sid = new_snapshot_id()
+    store.write(sid, ENRICHED_TABLE, E)
+    store.commit_together(sid, {ENRICHED: [ENRICHED_TABLE], VIEWS: list(reports.VIEWS)})
     return store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC)
 
 
@@ -151,6 +160,25 @@ def publish_views(E: DataFrame, global_views: bool = False) -> list[str]:
     return names
 
 
+def published_objects(store: SnapshotStore) -> DataFrame:
+    """The published tables and views with the rows that each holds; what is not
+    published gives no row.
+
+    Everything comes from the store, so any later session sees the same objects. A
+    view is published by name: its rows are those of its definition over the stored
+    enriched table."""
+    E = store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC)
+    found = [
+        (name, "table", "exists", store.read(kind, name)) for kind in (STAGED, ENRICHED) for name in store.tables(kind)
+    ]
+    found += [(name, "view", "available", reports.VIEWS[name](E)) for name in store.tables(VIEWS)]
+    counts = store.spark.createDataFrame([], "object_name string, kind string, status string, row_count bigint")
+    for name, kind, status, rows in found:
+        labels = [F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), F.lit(status).alias("status")]
+        counts = counts.union(rows.agg(F.count(F.lit(1)).alias("row_count")).select(*labels, "row_count"))
+    return counts
+
+
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -214,7 +242,9 @@ def end_to_end(store: SnapshotStore, products: DataFrame, notices: DataFrame) ->
         return True, E.count()
 
     def views():
-        store.commit_together(sid, {STAGED: list(STAGED_TABLES), ENRICHED: [ENRICHED_TABLE]})
+        store.commit_together(
+            sid, {STAGED: list(STAGED_TABLES), ENRICHED: [ENRICHED_TABLE], VIEWS: list(reports.VIEWS)}
+        )
         publish_views(store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC))
         return True, None
 
@@ -235,3 +265,13 @@ def run_quality_checks(store: SnapshotStore, E: DataFrame) -> quality.CheckRepor
     store.publish(CHECKS, {"results": report.results})
     stored = store.read(CHECKS, "results", quality.RESULT_SCHEMA)
     return quality.CheckReport(stored, report.failed)
+
+
+def quality_gate(
+    store: SnapshotStore, thresholds: Mapping[str, quality.Limits] = quality.DEFAULT_THRESHOLDS
+) -> quality.CheckReport:
+    """Hold the stored enriched table against thresholds and store one row per
+    threshold, whether it passed or not."""
+    report = quality.gate(store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC), thresholds)
+    store.publish(GATE, {"results": report.results})
+    return quality.CheckReport(store.read(GATE, "results", quality.GATE_SCHEMA), report.failed)

@@ -33,7 +33,7 @@ table_checks AS (
     SELECT 'raw_drug_shortages', count(*),
            count(*) FILTER (WHERE length(package_ndc) > 30 OR length(company_name) > 255 OR length(status) > 50
                                OR length(therapeutic_category) > 100 OR length(initial_posting_date) > 20
-                               OR length(update_date) > 20 OR length(dosage_form) > 100)
+                               OR length(update_date) > 20)
     FROM raw_drug_shortages
     UNION ALL
     SELECT 'shortage_contacts', count(*), count(*) FILTER (WHERE length(package_ndc) > 30)

@@ -71,10 +71,22 @@ FEED_ENVELOPES = T.StructType(
     ]
 )
 
+# Landed zip archives of both feeds, as published.
+FEED_ARCHIVES = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType()),
+        T.StructField("feed", S),
+        T.StructField("file_name", S),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 RAW_TABLES = {
     "ndc_products": NDC_PRODUCTS,
     "shortage_notices": SHORTAGE_NOTICES,
     "feed_envelopes": FEED_ENVELOPES,
+    "feed_archives": FEED_ARCHIVES,
 }
 
 

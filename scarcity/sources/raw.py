@@ -1,4 +1,4 @@
-"""The three raw tables, read with their declared schemas (no inference, so a
+"""The raw tables, read with their declared schemas (no inference, so a
 scan reads only the columns a plan uses)."""
 
 from __future__ import annotations
@@ -38,3 +38,7 @@ class RawTables:
     @property
     def envelopes(self) -> DataFrame:
         return read_raw(self.spark, self.data_dir, "feed_envelopes")
+
+    @property
+    def archives(self) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, "feed_archives")

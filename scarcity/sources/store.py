@@ -89,6 +89,11 @@ class SnapshotStore:
         ids = self.committed_ids(kind)
         return ids[-1] if ids else None
 
+    def tables(self, kind: str) -> list[str]:
+        """Names in the newest committed snapshot of ``kind``; none if there is no snapshot."""
+        newest = self.commits().where(F.col("kind") == kind).agg(F.max_by("tables", "snapshot_id")).first()[0]
+        return newest or []
+
     def read(self, kind: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The table from the newest committed snapshot of ``kind``."""
         sid = self.current_id(kind)
