@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scarcity.schemas import FEED_ENVELOPES, NDC_PRODUCTS, SHORTAGE_NOTICES
+from scarcity.schemas import FEED_ARCHIVES, FEED_ENVELOPES, NDC_PRODUCTS, SHORTAGE_NOTICES
 
 RECEIVED = dt.datetime(2024, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -97,6 +97,7 @@ def write_tables(
     spark.createDataFrame(envelopes or [], FEED_ENVELOPES).coalesce(1).write.parquet(
         f"{folder}/feed_envelopes.parquet"
     )
+    spark.createDataFrame([], FEED_ARCHIVES).write.parquet(f"{folder}/feed_archives.parquet")
     return folder
 
 

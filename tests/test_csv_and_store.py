@@ -50,9 +50,13 @@ def clean(spark, tmp_path):
 
 @pytest.fixture()
 def dirty(spark, tmp_path):
-    # Made-up rows: a repeated product code and a dosage form over its width.
+    # Made-up rows: a repeated product code, a long presentation text (which has no
+    # width, so it breaks no rule) and a status over its width.
     products = GOLDEN_PRODUCTS + [product("0001-0001", "Acme", "Alphex", "NDA", ["ORAL"], "RX", [], start="20200101")]
-    notices = GOLDEN_NOTICES + [notice("0001-0001-01", "x", "Acme", "Current", None, None, presentation="p" * 101)]
+    notices = GOLDEN_NOTICES + [
+        notice("0001-0001-01", "x", "Acme", "Current", None, None, presentation="p" * 101),
+        notice("0001-0001-01", "x", "Acme", "s" * 51, None, None),
+    ]
     return write_tables(spark, str(tmp_path / "dirty"), products, notices)
 
 
