@@ -2,9 +2,10 @@
 
 Word and line statistics of a text are worked out inside its row. Boilerplate
 (menus, notices, licence lines) shows as short lines that many documents of one
-host repeat: lines are normalised and hashed, distinct documents are counted per
-host and line, lines above the limits are removed, and a document that has too
-little left is rejected. Longer lines that many documents share are copied text,
+host repeat: lines are normalised and hashed, distinct texts are counted per host
+and line, lines above the limits are removed, and a document that has too little
+left is rejected. Copies of a text count once, so that copying alone makes no line
+boilerplate and deduplication finds a copy to keep. Longer lines that many documents share are copied text,
 not boilerplate; they stay, and deduplication deals with them.
 
 Everything here is built from DataFrame functions.
@@ -28,9 +29,9 @@ BLANKS = " \t\n\x0b\f\r"
 class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
-    #: A line is boilerplate if more than this many documents of its host have it,
+    #: A line is boilerplate if more than this many distinct texts of its host have it,
     min_documents: int = 10
-    #: and more than this share of the host's documents,
+    #: and more than this share of the host's distinct texts,
     min_share: float = 0.005
     #: and it has no more words than this.
     max_line_words: int = 20
@@ -100,25 +101,25 @@ def _line_hash(line: Column) -> Column:
 def boilerplate(docs: DataFrame, rules: Rules, key: str, host: str, text: str) -> DataFrame:
     """Per document with boilerplate: the hashes of those lines and how many words
     they hold, repeats within the document included."""
+    texts = docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text"),
+        F.split(text, "\n", -1).alias("lines"),
+    )
     lines = (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.explode(F.split(text, "\n", -1)).alias("line"))
+        texts.select("key", "host", "text", F.explode("lines").alias("line"))
         .withColumn("words", word_count(F.col("line")))
         .where(F.col("words").between(1, rules.max_line_words))
-        .groupBy("key", "host", _line_hash(F.col("line")).alias("line"))
+        .groupBy("key", "host", "text", _line_hash(F.col("line")).alias("line"))
         .agg(F.sum("words").alias("words"))
     )
-    documents = (
-        docs.where(F.col(key).isNotNull())
-        .groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-        .agg(F.count("*").alias("documents"))
-    )
     frequent = (
         lines.groupBy("host", "line")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count_distinct("text").alias("n"))
         .where(F.col("n") > rules.min_documents)
-        .join(documents, "host")
-        .where(F.col("n") > F.col("documents") * rules.min_share)
+        .join(texts.groupBy("host").agg(F.count_distinct("text").alias("texts")), "host")
+        .where(F.col("n") > F.col("texts") * rules.min_share)
         .select("host", "line")
     )
     return (
@@ -134,8 +135,8 @@ def judge(
     """Add the text statistics, ``base_failed``, ``boilerplate`` (hashes of lines to
     remove, null if none) and ``kept``.
 
-    Rows that share an id count as one document of their host; a row without an id
-    is judged by its own text alone. A null text counts as empty. Existing columns
+    Rows that share a text count once for their host; a row without an id is judged
+    by its own text alone. A null text counts as empty. Existing columns
     with an added name are replaced.
     """
     found = boilerplate(docs, rules, key, host, text).withColumnRenamed("key", "_key")

@@ -92,6 +92,16 @@ def test_quality_rules_remove_lines_of_many_documents(spark):
     assert {r["text"] for r in quality.clean(docs).collect()} == {f"{WORDS} {i}" for i in range(30)}
 
 
+def test_one_copy_of_a_copied_text_stays(spark):
+    copied = "one two three four five six\nseven eight nine ten eleven twelve"
+    rows = [(i, copied, "host") for i in range(30)] + [(30 + i, f"{WORDS} {i}", "host") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = quality.clean(docs)
+    assert cleaned.where(F.col("text") == copied).count() == 30
+    left = near_duplicates.without_near_duplicates(cleaned.where("doc_id < 30"))
+    assert [(r["doc_id"], r["text"]) for r in left.collect()] == [(0, copied)]
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [float(i % 5), float(i % 3)]) for i in range(40)] + [(40, None), (41, [float("nan"), 1.0]), (42, [None, 1.0])]
     vectors = spark.createDataFrame(rows, "id long, vector array<double>").withColumn("vector", vector_search.scaled(F.col("vector"), 1))
