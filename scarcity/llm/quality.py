@@ -1,12 +1,12 @@
 """Quality rules, with the frequency of lines across documents.
 
 Word and line statistics of a text are worked out inside its row. Boilerplate
-(menus, notices, licence lines) shows as short lines that many documents of one
-host repeat: lines are normalised and hashed, distinct texts are counted per host
-and line, lines above the limits are removed, and a document that has too little
-left is rejected. Copies of a text count once, so that copying alone makes no line
-boilerplate and deduplication finds a copy to keep. Longer lines that many documents share are copied text,
-not boilerplate; they stay, and deduplication deals with them.
+(menus, notices, licence texts) shows as lines that many documents of one host
+repeat: lines are normalised and hashed, distinct texts are counted per host and
+line, lines above the limits are removed, and a document that has too little left is
+rejected. Copies of a text count once, so that copying alone makes no line
+boilerplate and deduplication finds a copy to keep. For long lines, which can be most
+of a text, near copies count once too; MinHash signatures tell them.
 
 Everything here is built from DataFrame functions.
 """
@@ -18,11 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .texts import let, word_count
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
+#: Near copies agree in one of so many bands of so many smallest hashes.
+BANDS, BAND_HASHES = 8, 6
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,8 @@ class Rules:
     min_documents: int = 10
     #: and more than this share of the host's distinct texts,
     min_share: float = 0.005
-    #: and it has no more words than this.
-    max_line_words: int = 20
+    #: In lines of more words than this, near copies of a text count once.
+    short_line_words: int = 20
 
 
 def _repeated_window_words(words: Column) -> Column:
@@ -98,6 +101,42 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))))
 
 
+def _bands(text: Column) -> Column:
+    """Hashes of which near copies of a text have at least one in common, very likely."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+
+    def windows(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]))
+
+    def smallest(hashes: Column) -> Column:
+        seeds = F.sequence(F.lit(1), F.lit(BANDS * BAND_HASHES))
+        return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, seed))))
+
+    def banded(least: Column) -> Column:
+        return F.array(*[F.xxhash64(F.lit(b), F.slice(least, b * BAND_HASHES + 1, BAND_HASHES)) for b in range(BANDS)])
+
+    return let(let(let(words, windows), smallest), banded)
+
+
+def _in_different_texts(long: DataFrame, lines: DataFrame, docs: DataFrame, rules: Rules) -> DataFrame:
+    """Those of the frequent ``long`` lines that stay frequent if near copies count once."""
+    members = lines.join(long, ["host", "line"]).groupBy("host", "line", "text", "texts").agg(F.min("key").alias("key"))
+    one_each = members.groupBy("host", "text").agg(F.min("key").alias("key"))
+    # Rows that share an id can differ in text, hence all three columns.
+    bands = stored(
+        docs.join(one_each, ["key", "host", "text"], "left_semi").select("host", "text", F.explode(_bands(F.col("whole"))).alias("band"))
+    )
+    firsts = bands.groupBy("host", "band").agg(F.min("text").alias("family"))
+    families = bands.join(firsts, ["host", "band"]).groupBy("host", "text").agg(F.min("family").alias("family"))
+    return (
+        members.join(families, ["host", "text"])
+        .groupBy("host", "line", "texts")
+        .agg(F.count_distinct("family").alias("n"))
+        .where((F.col("n") > rules.min_documents) & (F.col("n") > F.col("texts") * rules.min_share))
+    )
+
+
 def boilerplate(docs: DataFrame, rules: Rules, key: str, host: str, text: str) -> DataFrame:
     """Per document with boilerplate: the hashes of those lines and how many words
     they hold, repeats within the document included."""
@@ -105,23 +144,26 @@ def boilerplate(docs: DataFrame, rules: Rules, key: str, host: str, text: str) -
         F.col(key).alias("key"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.xxhash64(F.coalesce(text, F.lit(""))).alias("text"),
-        F.split(text, "\n", -1).alias("lines"),
+        F.col(text).alias("whole"),
     )
-    lines = (
-        texts.select("key", "host", "text", F.explode("lines").alias("line"))
+    lines = stored(
+        texts.select("key", "host", "text", F.explode(F.split("whole", "\n", -1)).alias("line"))
         .withColumn("words", word_count(F.col("line")))
-        .where(F.col("words").between(1, rules.max_line_words))
+        .where("words > 0")
         .groupBy("key", "host", "text", _line_hash(F.col("line")).alias("line"))
-        .agg(F.sum("words").alias("words"))
+        .agg(F.sum("words").alias("words"), (F.max("words") > rules.short_line_words).alias("long"))
     )
-    frequent = (
-        lines.groupBy("host", "line")
+    frequent = stored(
+        lines.groupBy("host", "line", "long")
         .agg(F.count_distinct("text").alias("n"))
         .where(F.col("n") > rules.min_documents)
         .join(texts.groupBy("host").agg(F.count_distinct("text").alias("texts")), "host")
         .where(F.col("n") > F.col("texts") * rules.min_share)
-        .select("host", "line")
     )
+    long = frequent.where("long").select("host", "line", "texts")
+    frequent = frequent.where("not long").select("host", "line")
+    if not long.isEmpty():
+        frequent = frequent.union(_in_different_texts(long, lines, texts, rules).select("host", "line"))
     return (
         lines.join(frequent, ["host", "line"], "left_semi")
         .groupBy("key")

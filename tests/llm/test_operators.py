@@ -102,6 +102,17 @@ def test_one_copy_of_a_copied_text_stays(spark):
     assert [(r["doc_id"], r["text"]) for r in left.collect()] == [(0, copied)]
 
 
+def test_long_lines_of_different_texts_are_boilerplate(spark):
+    notice = " ".join(f"notice{k}" for k in range(25))
+    pages = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(20)]
+    passage = [f"p{k}" for k in range(60)]
+    near = ["\n".join([" ".join(passage), " ".join([*passage[:30], f"changed{i}", *passage[30:]])]) for i in range(20)]
+    texts = [f"{notice}\n{page}" for page in pages] + [notice] + near
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rules = quality.Rules(max_repeat_percent=100)
+    assert {r["text"] for r in quality.clean(docs, rules).collect()} == {*pages, *near}
+
+
 def test_nearest_vectors(spark):
     rows = [(i, [float(i % 5), float(i % 3)]) for i in range(40)] + [(40, None), (41, [float("nan"), 1.0]), (42, [None, 1.0])]
     vectors = spark.createDataFrame(rows, "id long, vector array<double>").withColumn("vector", vector_search.scaled(F.col("vector"), 1))
