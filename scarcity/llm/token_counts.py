@@ -5,7 +5,8 @@ programming over its prefixes. The last token of a prefix is the only
 vocabulary token that ends there and follows the last token of the shorter
 prefix in a valid pair, that is, a pair which byte-pair encoding leaves as it
 is. Each prefix therefore adds one token to a shorter prefix whose count is
-known already. Prefixes are shared by all words that start alike.
+known already. Short words that start alike share their prefixes; a long word needs
+only the counts of its latest prefixes, as far back as a token reaches.
 
 The stored counts answer "how many tokens has this text up to here" and "where
 must it be cut for a budget" without encoding anything again.
@@ -18,7 +19,8 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 
 #: Distinct words and prefixes that a worker remembers; it starts afresh beyond.
 REMEMBERED = 300_000
+#: Longer words (in bytes, or letters) are counted afresh each time, in little memory.
+LONG = 100
 
 
 def _byte_letters() -> dict[str, int]:
@@ -126,27 +130,40 @@ class WordEndTokenizer:
             self.valid[key] = known
         return known
 
-    def _last(self, word: bytes, closed: bool) -> tuple[bytes, int]:
-        """Last token and token count of ``word``, given those of its prefixes."""
-        vocabulary, prefixes, n = (self.final if closed else self.inner), self.prefixes, len(word)
-        for start in range(max(0, n - self.longest), n):
-            token = word[start:]
+    def _last(self, word: bytes, end: int, closed: bool, known: Callable[[int], tuple[bytes, int]]) -> tuple[bytes, int]:
+        """Last token and token count of the first ``end`` bytes of ``word``; ``known``
+        gives those of a shorter prefix by its length."""
+        vocabulary = self.final if closed else self.inner
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end]
             if token in vocabulary:
-                before, count = prefixes[word[:start]] if start else (b"", 0)
+                before, count = known(start) if start else (b"", 0)
                 if self._fits(before, token, closed):
                     return token, count + 1
-        raise ValueError(f"the vocabulary can't encode {word!r}")
+        raise ValueError(f"the vocabulary can't encode {word[max(0, end - self.longest) : end]!r}")
 
     def _count(self, piece: str) -> int:
         word, prefixes = piece.encode("utf-8", "surrogatepass"), self.prefixes
+        if len(word) > LONG:
+            return self._count_long(word)
         if len(prefixes) > REMEMBERED:
             prefixes.clear()
         known = len(word) - 1
         while known > 0 and word[:known] not in prefixes:
             known -= 1
+
+        def shared(n: int) -> tuple[bytes, int]:
+            return prefixes[word[:n]]
+
         for end in range(known + 1, len(word)):
-            prefixes[word[:end]] = self._last(word[:end], False)
-        return self._last(word, True)[1]
+            prefixes[word[:end]] = self._last(word, end, False, shared)
+        return self._last(word, len(word), True, shared)[1]
+
+    def _count_long(self, word: bytes) -> int:
+        latest: deque[tuple[bytes, int]] = deque([(b"", 0)], self.longest)
+        for end in range(1, len(word)):
+            latest.append(self._last(word, end, False, lambda n: latest[n - end]))
+        return self._last(word, len(word), True, lambda n: latest[n - len(word)])[1]
 
     @staticmethod
     def normalised(text: str) -> str:
@@ -198,6 +215,8 @@ class _Counts(dict):
         self.count = count
 
     def __missing__(self, word: str) -> int:
+        if len(word) > LONG:
+            return self.count(word)
         if len(self) > REMEMBERED:
             self.clear()
         n = self[word] = self.count(word)

@@ -1,6 +1,8 @@
 """The operators on small made-up rows, odd ones included, against plain Python."""
 
 import os
+import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,22 @@ def test_token_counts_of_every_prefix(docs):
         assert r["cut"] == max(i for i, n in enumerate(want) if n <= 3)
 
 
+def test_a_long_word_needs_little_memory():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        tokenizer = token_counts.WordEndTokenizer(f.read())
+    r = random.Random(1)
+    words = ["".join(r.choice(letters) for _ in range(n)) for letters in ("acgt", "aeinst", "éa語") for n in (30, 99, 101, 250, 20_000)]
+    library = tokenizers.Tokenizer.from_file(path)
+    tracemalloc.start()
+    counts = [tokenizer.count(w) for w in words]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+    assert peak < 100_000_000
+
+
 def test_bpe_round_trip_in_chunks(docs):
     path = vocabulary("byte_bpe_50k.tiktoken")
     whole = {r["doc_id"]: bytes(r["token_ids"]) for r in byte_bpe.encode(docs, path).collect()}
