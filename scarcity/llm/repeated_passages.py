@@ -224,9 +224,9 @@ def _runs(rows: DataFrame, length: int, parts: int) -> DataFrame:
                     if at in chosen:
                         part = xxhash.xxh3_64_intdigest(data[at : at + GRAM]) % parts
                         found.append((part, data[at : at + length], data[max(0, at - length) : at][::-1], (key, at, first, last)))
-                if len(found) >= RUN:
-                    yield written(found)
-                    found = []
+                    if len(found) >= RUN:
+                        yield written(found)
+                        found = []
         if found:
             yield written(found)
 

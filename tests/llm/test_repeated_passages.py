@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from scarcity.llm.repeated_passages import merged, shared_prefix, without_repeats
+from scarcity.llm.repeated_passages import RUN, _runs, merged, shared_prefix, without_repeats
 
 LENGTH = 40
 
@@ -52,6 +52,13 @@ def test_removes_exactly_what_repeats(spark):
     assert got == Counter((t, *e) for t, e in zip(texts, expected(texts), strict=True))
 
 
+def test_a_long_text_makes_several_runs(spark):
+    size = RUN + 10_000  # in one repeated letter, every place is an anchor
+    texts = spark.createDataFrame([(1, "x" * size, list(range(size)))], "key long, text string, chosen array<int>")
+    suffixes = [len(r["places"]) // 32 for r in _runs(texts, LENGTH, 1).select("places").collect()]
+    assert suffixes == [RUN, size - LENGTH + 1 - RUN]
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
