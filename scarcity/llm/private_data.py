@@ -53,6 +53,8 @@ CONTEXT = {
     "card": ("card", "visa", "mastercard", "credit", "debit", "payment"),
     "phone": ("phone", "tel", "telephone", "call", "mobile", "fax", "cell", "contact"),
 }
+#: What every loose e-mail address contains.
+AT_SIGN = regex.compile(r"@|[(\[][Aa][Tt][)\]]")
 #: Share of the proposals above the threshold that are right, on held-out examples.
 PRECISION = 0.99
 
@@ -172,7 +174,7 @@ def added_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int
     proposed = [
         (m.start(), order, m.end())
         for order, kind in enumerate(KINDS)
-        if kind != "email" or "@" in text or "at)" in text or "at]" in text
+        if kind != "email" or AT_SIGN.search(text)
         for m in LOOSE[kind].finditer(text)
     ]
     if not proposed:
@@ -199,7 +201,7 @@ def find(text: Column) -> Column:
 
     @F.pandas_udf(f"strict {span}, spans {span}")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hint = regex.compile(r"[0-9@]|[(\[]at[)\]]|::").search
+        hint = regex.compile(r"[0-9@]|[(\[][Aa][Tt][)\]]|::").search
 
         def named(spans: list[tuple[int, int, int]]) -> list[dict]:
             return [{"start": a, "kind": k, "end": b} for a, k, b in spans]

@@ -97,6 +97,15 @@ def test_personal_data(docs):
     assert private_data._redacted(TEXTS[6]) == "écrire à [EMAIL] or [PHONE]"
 
 
+def test_disguised_addresses_in_any_case(spark):
+    # Made-up address.
+    texts = ["write to ann.smith (at) mail (dot) com today", "WRITE TO ANN.SMITH (AT) MAIL (DOT) COM TODAY"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        private_data.listed(private_data.find(F.col("text"))["spans"]), private_data.redact(F.col("text"))
+    )
+    assert [tuple(r) for r in found.collect()] == [("email:9:38", "write to [EMAIL] today"), ("email:9:38", "WRITE TO [EMAIL] TODAY")]
+
+
 def test_secrets(docs):
     rows = {r["doc_id"]: r[1] for r in secret_scan.find_secrets(docs).select("doc_id", secret_scan.listed(F.col("spans"))).collect()}
     assert rows[7] == "assign:0:24" and not any(v for k, v in rows.items() if k != 7)
