@@ -7,6 +7,7 @@ environment variable TOKENIZER_DIR names, unless an argument names another.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from . import (
     byte_bpe,
+    centroids,
+    collocations,
     language,
+    learned_index,
     near_duplicates,
     private_data,
     quality,
@@ -127,3 +131,33 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.without_repeats(whole)
     kept = F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, from all documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, seed: int = 2) -> DataFrame:
+    """Cluster of every embedding after five rounds around 40 centroids, with how tight each cluster
+    and the whole are. ``seed`` decides which vectors are the first centroids."""
+    whole = centroids.floored(F.col("embedding"), 256, 64).alias("vector")
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole)
+    first = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster(vectors, 40, 5, first)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    tightness = F.sum(F.col("distance").cast("decimal(38, 0)"))
+    clusters = found.members.groupBy("cluster").agg(tightness.alias("inertia"))
+    total = clusters.agg(F.sum("inertia").cast("long")).scalar()
+    # One row for each centroid.
+    clusters = clusters.select("cluster", F.col("inertia").cast("long").alias("cluster_inertia"), total.alias("inertia"))
+    digest = F.element_at(F.array(*map(F.lit, digests)).cast("array<string>"), F.col("cluster") + 1)
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty embeddings near every twentieth one, by inner product, from learned partitions."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return learned_index.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
