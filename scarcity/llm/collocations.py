@@ -30,6 +30,8 @@ PERIOD = 32
 FILTER_BITS = 1 << 26
 #: Words that a worker remembers the hashes of; it starts afresh beyond.
 REMEMBERED = 500_000
+#: Shares of a group that are ranked apart before the best of all.
+SHARES = 64
 BREAK = b"\n"
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(ascii_uppercase.encode() + b"\t" + ENDS, ascii_lowercase.encode() + b" " + BREAK * len(ENDS))
@@ -248,6 +250,10 @@ def collocations(docs: DataFrame, how: Mining = Mining(), text: str = "text", gr
     )
     absorbed = F.coalesce(100 * F.col("around") >= how.absorbed_percent * F.col("cut.a"), F.lit(False))
     scored = weakest.join(inner, ["lang", "phrase"], "left").where(~absorbed).select("lang", "phrase", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= how.best)
+    # The best of each share of a group first, so that no task ranks a whole group.
+    best_first, share = [F.desc("score"), F.desc("a"), "phrase"], F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    ranked = scored
+    for keys in (["lang", share], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= how.best)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
