@@ -124,13 +124,15 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes of every document that repeat in passages of 400 bytes, and a digest of the rest."""
+    """Bytes of every document that repeat in passages of 400 bytes, with the text that is left and a digest of it."""
     docs = _table(spark, data_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     whole = docs.select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("digest"))
     found = repeated_passages.without_repeats(whole)
     kept = F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256")
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept)
+    # A cut can split a character; what is left of it shows as a replacement character.
+    left = F.coalesce(F.make_valid_utf8(F.col("kept").cast("string")), text).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", kept, left)
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def merged(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[tuple[in
 
 @dataclass
 class _Suffix:
-    text: int
+    text: tuple[int, int]
     at: int
     first: int
     last: int
@@ -218,12 +218,12 @@ def _runs(rows: DataFrame, length: int, parts: int) -> DataFrame:
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for batch in batches:
-            for key, text, chosen in zip(batch["key"], batch["text"], batch["chosen"], strict=True):
+            for key, key2, text, chosen in zip(*(batch[c] for c in ("key", "key2", "text", "chosen")), strict=True):
                 data, chosen = text.encode("utf-8", "surrogatepass"), set(chosen.tolist())
                 for at, first, last in anchors(data, length).tolist():
                     if at in chosen:
                         part = xxhash.xxh3_64_intdigest(data[at : at + GRAM]) % parts
-                        found.append((part, data[at : at + length], data[max(0, at - length) : at][::-1], (key, at, first, last)))
+                        found.append((part, data[at : at + length], data[max(0, at - length) : at][::-1], (key, key2, at, first, last)))
                     if len(found) >= RUN:
                         yield written(found)
                         found = []
@@ -231,17 +231,17 @@ def _runs(rows: DataFrame, length: int, parts: int) -> DataFrame:
             yield written(found)
 
     schema = "part int, places binary, sizes binary, rests binary, before_sizes binary, before_rests binary"
-    return rows.select("key", "text", "chosen").mapInPandas(sort, schema)
+    return rows.select("key", "key2", "text", "chosen").mapInPandas(sort, schema)
 
 
 def _merge(runs: DataFrame, length: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of bytes in repeated windows."""
+    """``key``, ``key2``, ``start`` and ``end`` of bytes in repeated windows."""
 
     def suffixes(run) -> Iterator[tuple[int, bytes, object]]:
-        places = np.frombuffer(run.places, np.int64).reshape(-1, 4).tolist()
+        places = np.frombuffer(run.places, np.int64).reshape(-1, 5).tolist()
         strings, lefts = decoded(run.sizes, run.rests), decoded(run.before_sizes, run.before_rests)
-        for place, (known, string), (_, left) in zip(places, strings, lefts, strict=True):
-            yield known, string, _Suffix(*place, left, string)
+        for (key, key2, *place), (known, string), (_, left) in zip(places, strings, lefts, strict=True):
+            yield known, string, _Suffix((key, key2), *place, left, string)
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         found, group, shared = [], [], []
@@ -253,9 +253,9 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
             shared.append(known)
         if group:
             found += repeated_windows(group, shared, length)
-        return pd.DataFrame(found, columns=["key", "start", "end"])
+        return pd.DataFrame([(*text, *span) for text, *span in found], columns=["key", "key2", "start", "end"])
 
-    return runs.groupBy("part").applyInPandas(merge, "key long, start long, end long")
+    return runs.groupBy("part").applyInPandas(merge, "key long, key2 long, start long, end long")
 
 
 def _cut(text: Column, spans: Column) -> Column:
@@ -286,32 +286,32 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
     split a character of several bytes, hence bytes. Added names replace existing columns.
     """
     added = ["n_removed", "n_spans", "kept"]
-    key = F.xxhash64(F.coalesce(text, F.lit("")), F.octet_length(text))
-    long = docs.where(F.octet_length(text) >= length).select(key.alias("key"), F.col(text).alias("text"))
-    prints = (
-        long.select("key", F.explode(_prints(F.col("text"), length)).alias("p")).select("key", "p.*").repartition("print")
-    )
+    # Two independent hashes tell texts apart at any number of documents.
+    key = [F.xxhash64(text, F.octet_length(text)).alias("key"), F.xxhash64(F.lit(1), text).alias("key2")]
+    keys = ["key", "key2"]
+    long = docs.where(F.octet_length(text) >= length).select(*key, F.col(text).alias("text"))
+    prints = stored(long.select(*keys, F.explode(_prints(F.col("text"), length)).alias("p")).select(*keys, "p.*"))
     place = F.xxhash64("key", "anchor")
     repeated = prints.groupBy("print").agg((F.min(place) != F.max(place)).alias("twice")).where("twice").select("print")
     chosen = stored(
-        prints.join(repeated, "print", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("chosen"))
+        prints.join(repeated, "print", "left_semi").groupBy(*keys).agg(F.collect_set("anchor").alias("chosen"))
     )
-    copies = long.groupBy("key").agg(F.count("*").alias("copies"))
+    copies = long.groupBy(*keys).agg(F.count("*").alias("copies"))
     # One text for each key, with its anchors.
-    texts = stored(long.join(chosen, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("chosen").alias("chosen")))
+    texts = stored(long.join(chosen, keys).groupBy(*keys).agg(F.first("text").alias("text"), F.first("chosen").alias("chosen")))
     parts = max(1, (chosen.agg(F.sum(F.size("chosen"))).first()[0] or 0) // PART)
     spans = (
         _merge(_runs(texts, length, parts), length)
-        .groupBy("key")
+        .groupBy(*keys)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    cut = texts.select("key", "text").join(spans, "key").select("key", _cut(F.col("text"), F.col("spans")).alias("cut"))
-    found = copies.join(cut, "key", "left").where("copies > 1 or cut is not null").withColumnRenamed("key", "_key")
-    whole = F.col("copies") > 1
+    cut = texts.select(*keys, "text").join(spans, keys).select(*keys, _cut(F.col("text"), F.col("spans")).alias("cut"))
+    found = copies.join(cut, keys, "left").where("copies > 1 or cut is not null").toDF("_key", "_key2", "copies", "cut")
+    whole, is_long = F.col("copies") > 1, F.octet_length(text) >= length
     return (
         docs.drop(*added)
-        .withColumn("_text_key", F.when(F.octet_length(text) >= length, key))
-        .join(found, F.col("_text_key") == F.col("_key"), "left")
+        .withColumns({f"_text_{name}": F.when(is_long, value) for name, value in zip(keys, key, strict=True)})
+        .join(found, (F.col("_text_key") == F.col("_key")) & (F.col("_text_key2") == F.col("_key2")), "left")
         .withColumns(
             {
                 "n_removed": F.when(whole, F.octet_length(text)).otherwise(F.coalesce("cut.n_removed", F.lit(0))).cast("long"),
@@ -319,5 +319,5 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
                 "kept": F.when(whole, F.lit(b"")).otherwise(F.col("cut.kept")),
             }
         )
-        .drop("_text_key", "_key", "copies", "cut")
+        .drop("_text_key", "_text_key2", "_key", "_key2", "copies", "cut")
     )
