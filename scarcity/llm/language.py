@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 15
-PER_WORD = 18
+FEATURE_BITS = 16
 #: Distinct words that a worker remembers; it starts afresh beyond.
 REMEMBERED = 200_000
 UNKNOWN = "und"
@@ -41,25 +40,58 @@ class Training:
     rate: float = 0.3
 
 
-def features(word: str) -> list[int]:
-    """Hashed features of a word; none if it has no letter."""
+def letters(word: str) -> str:
+    """The word in lower case without the marks around it; empty if it has no letter."""
     if not word.isalpha():
         word = word.strip(MARKS)
         if not any(map(str.isalpha, word)):
-            return []
-    marked = f"^{word.lower()}$".encode("utf-8", "surrogatepass")
-    found = [crc32(marked, 1)]  # the word itself
-    found += [crc32(marked[:n], 2) for n in (2, 3, 4)]
-    found += [crc32(marked[-n:], 3) for n in (2, 3, 4)]
-    found += [crc32(marked[i : i + 3]) for i in range(min(len(marked) - 2, PER_WORD - 7))]
-    return found
+            return ""
+    return word.lower()
 
 
-def _table(words: list[str]) -> np.ndarray:
-    """Feature numbers of each word, filled up with the one that has no weight."""
-    none = [FEATURES] * PER_WORD
-    rows = [[f % FEATURES for f in features(word)] for word in words]
-    return np.array([row + none[len(row) :] for row in rows], np.int32).reshape(-1, PER_WORD)
+@dataclass
+class Features:
+    """Hashed features of many words: each word itself, its affixes of up to four bytes and
+    all of its character trigrams, however long it is."""
+
+    numbers: np.ndarray
+    #: Where the features of each word begin.
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[str]) -> Features:
+        marked = [f"^{letters(word)}$".encode("utf-8", "surrogatepass") for word in words]
+        data = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        place = np.arange(len(data)) - np.repeat(begins, sizes)
+        powers = np.cumprod(np.full(max(sizes, default=1), 0x9E3779B97F4A7C15, np.uint64))
+        codes = [np.add.reduceat(data * powers[place], begins) if len(words) else data]
+        for step, edge in ((1, begins), (-1, ends - 1)):
+            code = np.zeros(len(words), np.uint64)
+            for n in range(4):
+                code = code * np.uint64(256) + data[np.clip(edge + step * n, begins, ends - 1)]
+                if n:
+                    codes.append(code + np.uint64((step + 2) << 40 | n << 48))
+        fixed, starts = len(codes), begins + np.arange(len(words)) * (len(codes) - 2)
+        numbers = np.empty(len(data) + len(words) * (fixed - 2), np.uint64)
+        for i, code in enumerate(codes):
+            numbers[starts + i] = code
+        inside = np.flatnonzero(place < np.repeat(sizes, sizes) - 2)
+        trigrams = data[inside] | data[inside + 1] << np.uint64(8) | data[inside + 2] << np.uint64(16)
+        numbers[(np.repeat(starts, sizes) + fixed + place)[inside]] = trigrams
+        mixed = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        return cls((mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), starts)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each word's features, for every label."""
+        return np.add.reduceat(weights[self.numbers], self.starts)
+
+    def totals(self, by_word: np.ndarray) -> np.ndarray:
+        """Sum over the words with each feature, for every label."""
+        counts = np.diff(self.starts, append=len(self.numbers))
+        return np.stack([np.bincount(self.numbers, np.repeat(column, counts), 1 << FEATURE_BITS) for column in by_word.T], 1)
 
 
 def forward_backward(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +140,7 @@ def fit(texts: list[tuple[str, str]], how: Training = Training()) -> Model | Non
             coded.append((np.array([numbers.setdefault(w, len(numbers)) for w in words]), labels.index(label)))
     if not coded:
         return None
-    table, n, length = _table(list(numbers)), len(labels), how.sequence_words
+    features, n, length = Features.of(list(numbers)), len(labels), how.sequence_words
     count = max(64, min(2000, sum(len(words) for words, _ in coded) // length))
     by_label = [[words for words, label in coded if label == i] for i in range(n)]
     present = [i for i in range(n) if by_label[i]]
@@ -122,20 +154,17 @@ def fit(texts: list[tuple[str, str]], how: Training = Training()) -> Model | Non
             start = rng.integers(len(source) - run + 1)
             words[t : t + run, s], truth[t : t + run, s] = source[start : start + run], label
             t += run
-    weights, moves = np.zeros((FEATURES + 1, n)), np.zeros((n, n))
+    weights, moves = np.zeros((1 << FEATURE_BITS, n)), np.zeros((n, n))
     speed_w, speed_m = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     right = np.eye(n)[truth]
     changes = sum(right[t].T @ right[t + 1] for t in range(length - 1))
     for _ in range(how.rounds):
         steps = np.exp(moves - moves.max())
-        scores = weights[table].sum(axis=1)
+        scores = features.scores(weights)
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))[words] + 1e-12
         likely, ahead, back = forward_backward(scores, steps)
-        by_word = np.stack([np.bincount(words.ravel(), (right - likely)[..., i].ravel(), len(table)) for i in range(n)], 1)
-        slope = np.stack(
-            [np.bincount(table.ravel(), np.repeat(by_word[:, i], PER_WORD), FEATURES + 1) for i in range(n)], 1
-        ) - 0.05 * weights
-        slope[FEATURES] = 0
+        by_word = np.stack([np.bincount(words.ravel(), (right - likely)[..., i].ravel(), len(numbers)) for i in range(n)], 1)
+        slope = features.totals(by_word) - 0.05 * weights
         expected = np.zeros((n, n))
         for t in range(length - 1):
             after = scores[t + 1] * back[t + 1]
@@ -169,7 +198,7 @@ class Labeller:
             else:
                 known[word] = 0
         if fresh:
-            added = self.model.weights[_table(fresh)].sum(axis=1)
+            added = Features.of(fresh).scores(self.model.weights)
             self.scores = np.vstack([self.scores, np.exp(added - added.max(axis=1, keepdims=True)) + 1e-12])
         return [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in texts]
 
@@ -203,7 +232,8 @@ def _labeller(model: Model) -> Labeller:
 
 
 def train(docs: DataFrame, how: Training = Training(), text: str = "text", label: str = "lang") -> Model | None:
-    """Fit a model on a sample of the labelled rows, drawn by the hash of their text."""
+    """Fit a model on a sample of the labelled texts, drawn by their hash. A text that repeats
+    counts once."""
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("t"), F.col(label).alias("l"))
     sizes = {r["l"]: r["count"] for r in labelled.groupBy("l").count().collect()}
     if not sizes:
@@ -212,7 +242,8 @@ def train(docs: DataFrame, how: Training = Training(), text: str = "text", label
     share = F.coalesce(
         *[F.when(F.col("l") == name, int(parts * min(1.0, how.texts_per_language / n))) for name, n in sizes.items()]
     )
-    sample = labelled.where(F.pmod(F.xxhash64("t"), F.lit(parts)) < share).orderBy("l", F.xxhash64("t"))
+    chosen = labelled.withColumn("hash", F.xxhash64("t")).where(F.pmod("hash", F.lit(parts)) < share)
+    sample = chosen.groupBy("l", "hash").agg(F.first("t").alias("t")).orderBy("l", "hash")
     return fit([(r["t"], r["l"]) for r in sample.collect()], how)
 
 
