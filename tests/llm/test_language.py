@@ -10,7 +10,7 @@ from scarcity.llm import language
 def test_long_words_differ_by_their_middle():
     """Made-up compounds with equal beginnings and ends."""
     a, b = ("unter" * 8 + middle + "ungen" * 8 for middle in ("straße", "fläche"))
-    found = language.Features.of([a, b, "", "!", a.upper() + "."])
+    found = language.Features.of([a, b, "", "!", a.capitalize() + "."])
     rows = [sorted(part) for part in np.split(found.numbers, found.starts[1:])]
     assert rows[0] != rows[1] and rows[0] == rows[4] and rows[2] == rows[3]
     # Every byte of the word, in some trigram.
