@@ -54,8 +54,8 @@ def test_removes_exactly_what_repeats(spark):
 
 def test_a_long_text_makes_several_runs(spark):
     size = RUN + 10_000  # in one repeated letter, every place is an anchor
-    texts = spark.createDataFrame([(1, "x" * size, list(range(size)))], "key long, text string, chosen array<int>")
-    suffixes = [len(r["places"]) // 32 for r in _runs(texts, LENGTH, 1).select("places").collect()]
+    texts = spark.createDataFrame([(1, 2, "x" * size, list(range(size)))], "key long, key2 long, text string, chosen array<int>")
+    suffixes = [len(r["places"]) // 40 for r in _runs(texts, LENGTH, 1).select("places").collect()]
     assert suffixes == [RUN, size - LENGTH + 1 - RUN]
 
 
