@@ -30,8 +30,13 @@ def job_names() -> list[str]:
 
 
 def reports_failure(result: DataFrame) -> bool:
-    """Whether a table of check results holds a FAIL or an error."""
+    """Whether a table of check results holds a FAIL, an error, or an ALERT for its latest month."""
     signs = {"result": F.col("result") == "FAIL", "error": F.col("error").isNotNull()}
+    if {"month", "result"} <= set(result.columns):
+        months = result.groupBy("month").agg(F.bool_or(F.col("result") == "ALERT").alias("alert"))
+        latest = months.orderBy(F.desc("month")).first()
+        if latest and latest["alert"]:
+            return True
     return any(not result.where(sign).isEmpty() for column, sign in signs.items() if column in result.columns)
 
 

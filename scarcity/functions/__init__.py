@@ -19,6 +19,7 @@ from scarcity.functions.dates import (
     duration_days,
     is_malformed_date,
     parse_date,
+    utc_month,
 )
 from scarcity.functions.numeric import count_where, percent, rounded_mean, rounded_ratio
 from scarcity.functions.text import (
@@ -53,4 +54,5 @@ __all__ = [
     "percent",
     "rounded_mean",
     "rounded_ratio",
+    "utc_month",
 ]

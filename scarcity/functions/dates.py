@@ -63,3 +63,9 @@ def is_malformed_date(col: Column | str) -> Column:
     """Non-empty text that is not exactly eight ASCII digits (shape only)."""
     c = _col(col)
     return c.isNotNull() & (c != "") & ~c.rlike(r"^[0-9]{8}\z")
+
+
+def utc_month(col: Column | str) -> Column:
+    """First day of the calendar month of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(col)) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")

@@ -647,3 +647,71 @@ def labeler_portfolio_overlap(spark: SparkSession, data_dir: str, store_root: st
     listings = [staging.flatten_products(_raw(spark, data_dir).products), ingest_ndc_envelopes(spark, data_dir, store_root)]
     both = listings[0].select("product_ndc", "labeler_name").union(listings[1].select("product_ndc", "labeler_name"))
     return supply.labeler_portfolio_overlap(both, enriched(spark, data_dir))
+
+
+def load_landed_files(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Append each new delivery of both feeds and keep all notices enriched as products
+    arrive or change; returns every notice."""
+    from scarcity.plans import landing
+
+    return landing.load_landed_files(_store(spark, store_root), _raw(spark, data_dir).envelopes)
+
+
+def enriched_notice_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Apply each month's publications to the stored notices; returns every version of every
+    notice, under an id that stays."""
+    from scarcity.plans import history
+
+    return history.enriched_notice_history(_store(spark, store_root), _raw(spark, data_dir).archives)
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every figure of the dashboard from the stored enriched table, published together; the
+    table is built first if the store has none."""
+    from scarcity.plans import dashboard, refresh
+
+    store = _store(spark, store_root)
+    if store.current_id(refresh.ENRICHED) is None:
+        build_enriched_shortages(spark, data_dir, store.root)
+    return dashboard.publish_dashboard(store)
+
+
+def shortage_survival(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Share of shortages still unresolved after each number of days, branded against generic
+    drugs, with open shortages counted for as long as they have lasted."""
+    return episodes.shortage_survival(shortage_episodes(spark, data_dir), as_of)
+
+
+def package_shortage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of catalogue packages currently short by package type, route and drug type, with
+    all subtotals."""
+    raw = _raw(spark, data_dir)
+    return supply.package_shortage_rates(staging.flatten_notices(raw.notices), _package_catalogue(raw, with_products=True))
+
+
+def resolve_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the package codes without a catalogue package could mean."""
+    from scarcity.plans import codes
+
+    products = staging.flatten_products(_raw(spark, data_dir).products)
+    return codes.resolve_unmatched_codes(enriched(spark, data_dir, with_products=False), products)
+
+
+def rolling_manufacturer_exposure(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Packages and products of each company with shortages posted in the twelve months up to
+    each month, from stored monthly summaries."""
+    from scarcity.plans import exposure
+
+    return exposure.rolling_exposure(
+        exposure.store_summaries(_store(spark, store_root), enriched(spark, data_dir, with_products=False))
+    )
+
+
+def monitor_feed_drift(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Each month's missing, invalid and unmatched notices held against the months before. On
+    the command line an alert in the latest month fails the run."""
+    from scarcity.plans import drift
+
+    raw = _raw(spark, data_dir)
+    notices = staging.flatten_notices(raw.notices, keep=("received_at",))
+    return drift.monitor(_store(spark, store_root), enrich_plan.enrich(notices, _package_catalogue(raw)))

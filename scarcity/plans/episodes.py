@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scarcity.functions import DURATION_FORMATS, classify_brand, fold_case, parse_date
+from scarcity.functions import DEFAULT_AS_OF, DURATION_FORMATS, classify_brand, fold_case, parse_date
 
 
 def episodes(notices: DataFrame) -> DataFrame:
@@ -71,3 +73,25 @@ def active_shortages_by_month(found: DataFrame) -> DataFrame:
         .select("month", F.coalesce("began", none).alias("began"), F.coalesce("ended", none).alias("ended"))
         .withColumn("active_at_end", F.sum(F.col("began") - F.col("ended")).over(Window.orderBy("month")))
     )
+
+
+def shortage_survival(found: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Product-limit estimate of the share of shortages that last longer than each number of
+    days, per drug type, from episodes that began by ``as_of``.
+
+    An episode that is still open then counts as at risk for the days it has lasted so far. The
+    episodes are first counted per type and length, so the running figures go over one
+    row for each length, whatever the number of episodes."""
+    today = F.lit(str(as_of or DEFAULT_AS_OF)).cast("date")
+    over = F.coalesce(F.col("ended_on") <= today, F.lit(False))
+    lasted = F.when(over, F.col("length_days")).otherwise(F.datediff(today, "started_on"))
+    counts = (
+        found.where(F.col("started_on") <= today)
+        .groupBy("drug_type", lasted.alias("day"))
+        .agg(F.count("*").alias("episodes"), F.count_if(over).alias("ended"))
+    )
+    by_length = Window.partitionBy("drug_type").orderBy("day")
+    at_risk = F.sum("episodes").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    days = counts.withColumn("at_risk", at_risk).where("ended > 0")
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length)
+    return days.select("drug_type", "day", "at_risk", "ended", left.alias("share_unresolved"))

@@ -107,8 +107,8 @@ def _duration_aggregates(d: str = "_duration") -> list:
     x = F.col(d).cast("long")
     n = F.count(x)
     s = F.sum(x)
-    ss = F.sum(x * x)
-    var_num = (n.cast("decimal(38,0)") * ss.cast("decimal(38,0)") - s.cast("decimal(38,0)") * s.cast("decimal(38,0)"))
+    ss = F.sum((x * x).cast("decimal(38,0)"))  # placeholder dates in a far year soon pass 64 bits
+    var_num = (n.cast("decimal(38,0)") * ss - s.cast("decimal(38,0)") * s.cast("decimal(38,0)"))
     var = var_num.cast("double") / (n.cast("double") * (n - 1).cast("double"))
     return [
         n.alias("count"),

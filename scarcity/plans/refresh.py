@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scarcity.functions import is_current
 from scarcity.operators import keep_first
 from scarcity.plans import enrich as enrich_plan
 from scarcity.plans import quality, reports, staging
@@ -135,6 +136,20 @@ def full_refresh(store: SnapshotStore, products: DataFrame, notices: DataFrame)
     return RefreshOutcome(report, published, sid if published else None)
 
 
+def write_enriched(store: SnapshotStore, sid: str, E: DataFrame) -> DataFrame:
+    """Write E into a snapshot, current notices apart from the others, and return it read back."""
+    marked = E.withColumn(reports.CURRENT_PARTITION, F.coalesce(is_current("status"), F.lit(False)))
+    path = store.write(sid, ENRICHED_TABLE, marked, partition_by=reports.CURRENT_PARTITION)
+    return store.spark.read.schema(SHORTAGES_WITH_NDC).parquet(path).select(*SHORTAGES_WITH_NDC.names)
+
+
+def stored_enriched(store: SnapshotStore) -> DataFrame:
+    """The current enriched table with its partition column, for any report on E: those
+    on current notices then read the files of current notices only."""
+    marked = T.StructType([*SHORTAGES_WITH_NDC.fields, T.StructField(reports.CURRENT_PARTITION, T.BooleanType())])
+    return store.read(ENRICHED, ENRICHED_TABLE, marked)
+
+
 def build_enriched(
     store: SnapshotStore, staged_notices: DataFrame, products_staged: DataFrame, packages_staged: DataFrame
 ) -> DataFrame:
@@ -142,7 +157,7 @@ def build_enriched(
     return it read back from the store."""
     E = enrich_plan.enrich(staged_notices, enrich_plan.catalogue(products_staged, packages_staged))
     sid = new_snapshot_id()
-    store.write(sid, ENRICHED_TABLE, E)
+    write_enriched(store, sid, E)
     store.commit_together(sid, {ENRICHED: [ENRICHED_TABLE], VIEWS: list(reports.VIEWS)})
     return store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC)
 
@@ -238,8 +253,7 @@ def end_to_end(store: SnapshotStore, products: DataFrame, notices: DataFrame) ->
 
     def enrich():
         catalogue = enrich_plan.catalogue(staged["raw_ndc"], staged["raw_ndc_packaging"])
-        E = written(ENRICHED_TABLE, enrich_plan.enrich(staged["raw_drug_shortages"], catalogue), SHORTAGES_WITH_NDC)
-        return True, E.count()
+        return True, write_enriched(store, sid, enrich_plan.enrich(staged["raw_drug_shortages"], catalogue)).count()
 
     def views():
         store.commit_together(

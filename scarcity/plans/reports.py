@@ -29,6 +29,7 @@ from scarcity.functions import (
     rounded_ratio,
 )
 from scarcity.operators import distinct_counts, smallest_spelling, tagged_values, top_k
+from scarcity.sources.store import PARTITION_SUFFIX
 
 # Columns of E along which shortage ids are numbered.
 E_ORDER = [
@@ -56,7 +57,13 @@ def companies_affected() -> Column:
     return F.count_distinct(fold_case("company_name"))
 
 
+#: The stored enriched table is partitioned by this column, so reports on current notices skip the files of all others.
+CURRENT_PARTITION = f"current{PARTITION_SUFFIX}"
+
+
 def current_rows(E: DataFrame) -> DataFrame:
+    if CURRENT_PARTITION in E.columns:
+        return E.where(CURRENT_PARTITION).drop(CURRENT_PARTITION)
     return E.where(is_current("status"))
 
 
@@ -501,15 +508,17 @@ def shortage_overview(E: DataFrame) -> DataFrame:
     )
 
 
+MATCH_METRICS = ("Total Shortage Records", "Matched with NDC Data", "Unmatched (No NDC Found)")
+
+
 def match_rate(E: DataFrame) -> DataFrame:
     """Notices that resolve to a catalogue product, as counts and shares."""
     totals = E.agg(
         F.count(F.lit(1)).alias("t"), F.count("product_ndc").alias("m")
     )
+    counts = [F.col("t"), F.col("m"), F.col("t") - F.col("m")]
     pairs = F.array(
-        F.struct(F.lit("Total Shortage Records").alias("metric"), F.col("t").alias("count")),
-        F.struct(F.lit("Matched with NDC Data").alias("metric"), F.col("m").alias("count")),
-        F.struct(F.lit("Unmatched (No NDC Found)").alias("metric"), (F.col("t") - F.col("m")).alias("count")),
+        *[F.struct(F.lit(m).alias("metric"), c.alias("count")) for m, c in zip(MATCH_METRICS, counts, strict=True)]
     )
     return totals.select(F.inline(pairs), "t").select(
         "metric", "count", percent(F.col("count"), F.col("t"), 2).alias("percentage")

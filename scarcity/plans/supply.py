@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scarcity.functions import classify_route, fold_case, is_current
+from scarcity.functions import classify_brand, classify_package, classify_route, fold_case, is_current, percent
 
 
 def alternative_supply(products: DataFrame, notices: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -77,3 +77,32 @@ def labeler_portfolio_overlap(listings: DataFrame, E: DataFrame) -> DataFrame:
     return several.join(companies, "product_ndc", "left").withColumn(
         "companies", F.coalesce("companies", F.array().cast("array<string>"))
     )
+
+
+RATE_KEYS = ("package_type", "administration_route", "drug_type")
+
+
+def package_shortage_rates(notices: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Share of the packages in ``catalogue`` (one row each) that a current notice names, for each
+    combination of package type, route and drug type and for all subtotals, which show "All".
+
+    The notices are reduced to distinct package codes before they meet the catalogue."""
+    short = notices.where(is_current("status")).select("package_ndc").distinct().withColumn("short", F.lit(True))
+    classes = [classify_package("package_description"), classify_route("route"), classify_brand("brand_name")]
+    packages = catalogue.select("package_ndc", *[c.alias(k) for c, k in zip(classes, RATE_KEYS, strict=True)])
+    counted = (
+        packages.join(short, "package_ndc", "left")
+        .cube(*RATE_KEYS)
+        .agg(
+            *[F.when(F.grouping(k) == 1, "All").otherwise(F.col(k)).alias(f"_{k}") for k in RATE_KEYS],
+            F.count("*").alias("packages"),
+            F.count("short").alias("packages_short"),
+        )
+        .where("packages > 0")
+    )
+    return counted.select(
+        *[F.col(f"_{k}").alias(k) for k in RATE_KEYS],
+        "packages",
+        "packages_short",
+        percent(F.col("packages_short"), F.col("packages")).alias("short_pct"),
+    )

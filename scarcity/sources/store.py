@@ -33,6 +33,9 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+#: Ending of the names of columns that only partition a table's files.
+PARTITION_SUFFIX = "__part"
+
 
 def new_snapshot_id() -> str:
     now = dt.datetime.now(dt.timezone.utc)
@@ -55,9 +58,11 @@ class SnapshotStore:
     def table_path(self, snapshot_id: str, table: str) -> str:
         return f"{self.root}/snapshots/{snapshot_id}/{table}"
 
-    def write(self, snapshot_id: str, table: str, df: DataFrame, mode: str = "errorifexists") -> str:
+    def write(
+        self, snapshot_id: str, table: str, df: DataFrame, mode: str = "errorifexists", partition_by: str | None = None
+    ) -> str:
         path = self.table_path(snapshot_id, table)
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).parquet(path, partitionBy=partition_by)
         return path
 
     def commit(self, snapshot_id: str, kind: str, tables: list[str]) -> None:
@@ -95,14 +100,17 @@ class SnapshotStore:
         return newest or []
 
     def read(self, kind: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The table from the newest committed snapshot of ``kind``."""
+        """The table from the newest committed snapshot of ``kind``: the columns of ``schema``, or
+        all but those that only partition its files."""
         sid = self.current_id(kind)
         if sid is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.table_path(sid, table))
+        found = reader.parquet(self.table_path(sid, table))
+        names = schema.names if schema else [c for c in found.columns if not c.endswith(PARTITION_SUFFIX)]
+        return found.select(*names)
 
-    def read_all(self, kind: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def read_all(self, kind: str, table: str, schema: T.StructType | str | None = None) -> DataFrame | None:
         """Union of ``table`` over every committed snapshot of ``kind``, for
         append-style tables written one batch per snapshot."""
         ids = self.committed_ids(kind)

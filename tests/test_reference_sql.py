@@ -14,9 +14,15 @@ from scarcity.plans import reference_sql as R
 TABLES = ["ndc_products", "shortage_notices", "feed_envelopes"]
 
 
-def _norm(v):
+# Products of many factors, whose last digits depend on the order of multiplication.
+LONG_PRODUCTS = {"shortage_survival"}
+
+
+def _norm(v, name=None):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, float) and name in LONG_PRODUCTS:
+        return float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -45,10 +51,10 @@ def sample(request, sample_dir):
 def test_query_matches_reference_sql(spark, sample, name, tmp_path):
     folder, con = sample
     df = _run_job(spark, name, folder, tmp_path)
-    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    got = collections.Counter(tuple(_norm(x, name) for x in r) for r in df.collect())
     res = con.execute(R.reference_sql(name))
     cols = [c[0] for c in res.description]
-    want = collections.Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
+    want = collections.Counter(tuple(_norm(x, name) for x in r) for r in res.fetchall())
     assert df.columns == cols
     assert sum(got.values()) == sum(want.values())
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
@@ -73,6 +79,6 @@ def test_query_matches_reference_sql_on_clean_tables(spark, golden_sample, name,
     pipeline statements are checked on their success path too."""
     folder, con = golden_sample
     df = _run_job(spark, name, folder, tmp_path)
-    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(R.reference_sql(name)).fetchall())
+    got = collections.Counter(tuple(_norm(x, name) for x in r) for r in df.collect())
+    want = collections.Counter(tuple(_norm(x, name) for x in r) for r in con.execute(R.reference_sql(name)).fetchall())
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])

@@ -60,3 +60,12 @@ def test_rule_order_for_packages_and_routes(spark, folder):
     assert packages == {"Vial": 1, "Bottle": 2, "Kit": 1, "Other/Unknown": 3}
     routes = dict((r[0], r[1]) for r in rows(jobs.route_breakdown(spark, folder)))
     assert routes == {"Oral": 3, "Intravenous": 1, "Topical": 2}
+
+
+def test_durations_up_to_placeholder_dates(spark):
+    """Squares of such durations sum up to more than 64 bits."""
+    from scarcity.plans import profile
+
+    notices = spark.range(1_500_000).selectExpr("'20200101' AS initial_posting_date", "'99991231' AS update_date")
+    (row,) = profile.duration_stats(notices).collect()
+    assert row["std"] == 0 and row["mean"] == row["max"] == 2914634
