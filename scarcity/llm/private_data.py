@@ -201,7 +201,8 @@ def find(text: Column) -> Column:
 
     @F.pandas_udf(f"strict {span}, spans {span}")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hint = regex.compile(r"[0-9@]|[(\[][Aa][Tt][)\]]|::").search
+        # Every strict or loose match holds one of these; an IP address may be made of letters only.
+        hint = regex.compile(r"[0-9@]|[(\[][Aa][Tt][)\]]|::|[A-Fa-f]:[A-Fa-f]").search
 
         def named(spans: list[tuple[int, int, int]]) -> list[dict]:
             return [{"start": a, "kind": k, "end": b} for a, k, b in spans]
