@@ -32,6 +32,12 @@ def enriched(
     return enrich_plan.enriched_from_raw(raw.notices, raw.products, with_products, staged)
 
 
+def _combinations(spark: SparkSession, data_dir: str, *columns: str, with_products: bool = False) -> DataFrame:
+    """E with one row per combination of these notice columns, for reports that count distinct values."""
+    raw = _raw(spark, data_dir)
+    return enrich_plan.enriched_combinations(raw.notices, raw.products, columns, with_products)
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -112,28 +118,30 @@ def current_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first published view: distinct current package-level shortage rows, matched or not."""
-    return reports.current_package_shortages(enriched(spark, data_dir, with_products=False))
+    shown = ["package_ndc", "generic_name", "company_name", "status"]
+    shown += ["therapeutic_category", "initial_posting_date", "update_date"]
+    return reports.current_package_shortages(_combinations(spark, data_dir, *shown))
 
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second published view: products with notices on more than one of their packages."""
-    return reports.multi_package_shortages(enriched(spark, data_dir, with_products=False))
+    return reports.multi_package_shortages(_combinations(spark, data_dir, "package_ndc", "generic_name", "company_name"))
 
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third published view: per company, packages and products ever short and packages
     short now."""
-    return reports.manufacturer_risk_analysis(enriched(spark, data_dir, with_products=False))
+    return reports.manufacturer_risk_analysis(_combinations(spark, data_dir, "package_ndc", "company_name", "status"))
 
 
 def current_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourth published view: per company, packages and products currently short."""
-    return reports.current_manufacturer_risk(enriched(spark, data_dir, with_products=False))
+    return reports.current_manufacturer_risk(_combinations(spark, data_dir, "package_ndc", "company_name", "status"))
 
 
 def manufacturer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, distinct packages and products with any shortage notice."""
-    return reports.manufacturer_exposure(enriched(spark, data_dir, with_products=False))
+    return reports.manufacturer_exposure(_combinations(spark, data_dir, "package_ndc", "company_name", "status"))
 
 
 def approx_manufacturer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,18 +151,18 @@ def approx_manufacturer_exposure(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_manufacturers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The companies with the most packages currently in shortage."""
-    return reports.top_manufacturers(enriched(spark, data_dir, with_products=False), n)
+    return reports.top_manufacturers(_combinations(spark, data_dir, "package_ndc", "company_name", "status"), n)
 
 
 def top_multi_package(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The products with the most affected packages."""
-    return reports.top_multi_package(enriched(spark, data_dir, with_products=False), n)
+    return reports.top_multi_package(_combinations(spark, data_dir, "package_ndc", "generic_name", "company_name"), n)
 
 
 def multi_package_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with several affected packages per drug name, naming the company of the first
     notice."""
-    return reports.multi_package_by_product(enriched(spark, data_dir, with_products=False))
+    return reports.multi_package_by_product(_combinations(spark, data_dir, "package_ndc", "generic_name", "company_name"))
 
 
 def portfolio_risk(
@@ -163,7 +171,7 @@ def portfolio_risk(
     """Short products of each company against the catalogue portfolio of the labelers it sells,
     as a percentage."""
     raw = _raw(spark, data_dir)
-    E = enrich_plan.enriched_from_raw(raw.notices, raw.products)
+    E = _combinations(spark, data_dir, "package_ndc", "company_name", "status", with_products=True)
     return reports.portfolio_risk(E, staging.flatten_products(raw.products), min_portfolio, n)
 
 
@@ -173,7 +181,13 @@ def manufacturer_scorecard(
     """One row per company: notices, exposure, catalogue portfolio and the age of its current
     shortages."""
     raw = _raw(spark, data_dir)
-    E = enrich_plan.enriched_from_raw(raw.notices, raw.products)
+    E = enrich_plan.enriched_combinations(
+        raw.notices,
+        raw.products,
+        ["package_ndc", "company_name", "status"],
+        with_products=True,
+        measures=reports.notice_measures(as_of),
+    )
     return reports.manufacturer_scorecard(E, staging.flatten_products(raw.products), as_of)
 
 
@@ -363,7 +377,8 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_sample(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The most recently numbered notices that matched no product."""
-    return quality.unmatched_sample(enriched(spark, data_dir, with_products=False, numbered=True), n)
+    notices = staging.flatten_notices(_raw(spark, data_dir).notices)
+    return quality.unmatched_sample(enriched(spark, data_dir, with_products=False), notices, n)
 
 
 def enriched_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:

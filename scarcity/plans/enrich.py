@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scarcity.operators import keep_first
@@ -125,6 +125,23 @@ def enriched_from_raw(
     return enrich(staged if staged is not None else flatten_notices(notices), cat)
 
 
+def enriched_combinations(
+    notices: DataFrame,
+    products: DataFrame,
+    columns: Sequence[str],
+    with_products: bool = False,
+    measures: Sequence[Column] = (),
+) -> DataFrame:
+    """E for reports that count distinct values: one row per combination of the staged notice
+    ``columns`` instead of one per notice, with ``measures`` aggregated over its notices.
+
+    Notices repeat the same package, company and status over and over. Combining them before the
+    catalogue join means that neither the join nor the reports handle a hot package row by row."""
+    staged = flatten_notices(notices)
+    combined = staged.groupBy(*columns).agg(*measures) if measures else staged.select(*columns).distinct()
+    return enrich(combined, catalogue(flatten_products(products), explode_packaging(products), with_products))
+
+
 def join_packaging(notices_wide_df: DataFrame, packages: DataFrame) -> DataFrame:
     """Exploratory join of wide notices to every package entry with the same
     code (no reduction, so repeated entries repeat the notice); a null code

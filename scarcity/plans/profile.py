@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,33 +16,26 @@ from scarcity.plans.reports import notice_order
 
 def notice_value_counts(wide_notices: DataFrame, k: int = 10) -> DataFrame:
     """Frequencies of every status, and the ``k`` commonest therapeutic
-    categories, companies and dosage forms. One scan and one shuffle: the four
-    columns are unpivoted, counted together, and ranked per column."""
-    category = F.array_join("therapeutic_category", ";")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("column_name"), value.alias("value"))
-            for name, value in [
-                ("status", F.col("status")),
-                ("therapeutic_category", category),
-                ("company_name", F.col("company_name")),
-                ("dosage_form", F.col("dosage_form")),
-            ]
-        ]
-    )
-    counts = (
-        wide_notices.select(F.inline(pairs))
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("value_count"))
-    )
+    categories, companies and dosage forms. Every column is counted on its own,
+    by a scan that reads only this column."""
+
+    def counts(name: str, value: Column) -> DataFrame:
+        found = wide_notices.select(value.alias("value")).where(F.col("value").isNotNull())
+        return found.groupBy("value").agg(F.count(F.lit(1)).alias("value_count")).select(
+            F.lit(name).alias("column_name"), "value", "value_count"
+        )
+
     # Every status value is kept; the other columns keep their k commonest
     # values, each through a per-partition top-k and a merge, so no task ever
     # holds all distinct values of a column.
     order = [F.col("value_count").desc(), F.col("value").asc()]
-    out = counts.where(F.col("column_name") == "status")
-    for name in ["therapeutic_category", "company_name", "dosage_form"]:
-        out = out.unionByName(top_k(counts.where(F.col("column_name") == name), k, order))
+    out = counts("status", F.col("status"))
+    for name, value in {
+        "therapeutic_category": F.array_join("therapeutic_category", ";"),
+        "company_name": F.col("company_name"),
+        "dosage_form": F.col("dosage_form"),
+    }.items():
+        out = out.unionByName(top_k(counts(name, value), k, order))
     return out
 
 

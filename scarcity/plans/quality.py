@@ -4,17 +4,18 @@ metrics of one table are fused into a single aggregation pass."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scarcity.functions import COMPACT, fold_case, is_blank, is_malformed_date, parse_date, percent
 from scarcity.operators import smallest_spelling, metrics_long, top_k
-from scarcity.schemas import WIDTHS
+from scarcity.plans.reports import E_ORDER
+from scarcity.schemas import NOTICE_ORDER, WIDTHS
 
 LOG = logging.getLogger(__name__)
 
@@ -73,12 +74,40 @@ def status_summary(E: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_sample(E: DataFrame, n: int = 15) -> DataFrame:
-    """The most recently numbered notices that matched no product."""
-    rows = E.where(F.col("product_ndc").isNull()).select(
-        "shortage_id", "package_ndc", "shortage_generic_name", "company_name", "status"
+def unmatched_sample(E: DataFrame, notices: DataFrame, n: int = 15) -> DataFrame:
+    """The most recently numbered notices that matched no product.
+
+    ``notices`` are the staged notices of ``E``; neither needs ids. Ids run along the notice
+    columns, so the last ``n`` rows in that order are taken first, and the id of each is the number of
+    notices up to it. No notice is sorted or stored for that."""
+
+    def position(columns: Sequence[str]) -> Column:
+        return F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+
+    unmatched = E.where(F.col("product_ndc").isNull())
+    found = top_k(unmatched.select(position(E_ORDER).alias("at")), n, [F.col("at").desc()])
+    last = found.agg(F.sort_array(F.collect_list("at"), asc=False).alias("last"))
+    # A notice comes after the smallest of the n rows, after the two smallest, and so on.
+    passed = F.size(F.filter("last", lambda row: row < F.col("at")))
+    counts = (
+        notices.select(position(NOTICE_ORDER).alias("at"))
+        .withColumn("last", last.scalar())
+        .groupBy(passed.alias("passed"))
+        .agg(F.count(F.lit(1)).alias("notices"))
+        .agg(F.collect_list(F.struct("passed", "notices")))
+    )
+    listed = last.withColumn("counts", counts.scalar()).select("*", F.posexplode("last").alias("i", "row"))
+    up_to = F.aggregate(
+        F.filter("counts", lambda c: c["passed"] < F.size("last") - F.col("i")),
+        F.lit(0).cast("long"),
+        lambda total, c: total + c["notices"],
+    )
+    # Identical notices have ids in a row.
+    copies_after = F.col("i") - F.array_position("last", F.col("row")) + 1
+    names = ["package_ndc", "shortage_generic_name", "company_name", "status"]
+    return listed.select(
+        (up_to - copies_after).alias("shortage_id"), *[F.col(f"row.c{E_ORDER.index(c)}").alias(c) for c in names]
     )
-    return top_k(rows, n, [F.col("shortage_id").desc()])
 
 
 def enriched_non_empty(E: DataFrame) -> DataFrame:

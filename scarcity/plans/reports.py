@@ -208,9 +208,10 @@ def top_multi_package(E: DataFrame, n: int = 15) -> DataFrame:
 
 def multi_package_by_product(E: DataFrame) -> DataFrame:
     """Products with several affected packages per drug name, naming the
-    company of the group's first notice (lowest shortage id) that has one."""
+    company of the group's first notice (lowest shortage id) that has one. Ids
+    run along the package, the drug and the company first, so these decide."""
     first_named = F.min(
-        F.when(F.col("company_name").isNotNull(), F.struct(*[F.col(c) for c in E_ORDER]))
+        F.when(F.col("company_name").isNotNull(), F.struct("package_ndc", "shortage_generic_name", "company_name"))
     )
     grouped = E.where(
         F.col("product_ndc").isNotNull() & F.col("shortage_generic_name").isNotNull()
@@ -318,31 +319,44 @@ def portfolio_risk(
     return top_k(out, n, [F.col("products_with_shortages").desc(), F.col("company_name").asc()])
 
 
+def notice_measures(as_of: dt.date | str | None = None) -> list[Column]:
+    """Aggregates over notices of one package, company and status: how many, and how long active."""
+    age = days_active("initial_posting_date", as_of, COMPACT)
+    return [
+        F.count(F.lit(1)).alias("_notices"),
+        F.sum(age).alias("_age_sum"),
+        F.count(age).alias("_age_n"),
+        F.max(age).alias("_age_max"),
+    ]
+
+
 def manufacturer_scorecard(
     E: DataFrame, products_staged: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """One row per company: notices, exposure, catalogue portfolio and the age
     of its current shortages.
 
-    A single pass over E: each row is tagged with its package, product,
-    company spelling and labeler; the first, hash-based stage keeps one row per
+    Notices of one package, company and status are combined first (``E`` may
+    come combined, with its :func:`notice_measures`). Each row is tagged with its package, product,
+    company spelling and labeler; the next, hash-based stage keeps one row per
     (company, kind, value) with whether any of its rows is current, and sums
     row counts and ages on the spelling rows (every row has exactly one). The
     company figures and the (company, labeler) pairs of current rows are read
     from those rows; the pairs use a second, narrow pass over the notices."""
-    cur = is_current("status")
-    age = F.when(cur, days_active("initial_posting_date", as_of, COMPACT))
+    if "_notices" not in E.columns:
+        E = E.groupBy("package_ndc", "product_ndc", "company_name", "manufacturer", "status").agg(*notice_measures(as_of))
+    cur = F.col("_cur")
     seen = tagged_values(
-        _company_rows(E).withColumn("_age", age).withColumn("_cur", cur),
+        _company_rows(E).withColumn("_cur", is_current("status")),
         ["_company_key"],
         [F.col("package_ndc"), F.col("product_ndc"), F.col("company_name"), fold_case("manufacturer")],
-        {"cur": F.col("_cur")},
+        {"cur": cur},
         [
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if(F.col("_cur")).alias("_cur_rows"),
-            F.sum("_age").alias("_age_sum"),
-            F.count("_age").alias("_age_n"),
-            F.max("_age").alias("_age_max"),
+            F.sum("_notices").alias("_rows"),
+            F.sum(F.when(cur, F.col("_notices")).otherwise(0)).alias("_cur_rows"),
+            F.sum(F.when(cur, F.col("_age_sum"))).alias("_age_sum"),
+            F.sum(F.when(cur, F.col("_age_n"))).alias("_age_n"),
+            F.max(F.when(cur, F.col("_age_max"))).alias("_age_max"),
         ],
     )
     kind = F.col("_kind")
