@@ -524,6 +524,19 @@ def check_published_snapshot(spark: SparkSession, data_dir: str, store_root: str
     return spark.createDataFrame(found.collect(), found.schema)  # one row per published object
 
 
+def publish_catalog_views(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, database: str = "scarcity"
+) -> DataFrame:
+    """Make the stored enriched table and the report views available to every session by SQL, and count the
+    rows of each. The table is built first if the store has none."""
+    from scarcity.plans import catalog, refresh
+
+    store = _store(spark, store_root)
+    if store.current_id(refresh.ENRICHED) is None:
+        build_enriched_shortages(spark, data_dir, store.root)
+    return catalog.catalog_rows(store, database)
+
+
 def refresh_from_archives(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Unpack the landed archives of both feeds, stage and enrich their records and
     publish all tables together; returns the enriched table."""
