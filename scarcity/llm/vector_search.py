@@ -4,7 +4,7 @@ With one more coordinate every vector gets the same length, and the largest inne
 products become the smallest distances. Queries are grouped by their nearest
 pivot. For a group, the summaries of the vectors around each pivot bound how far
 the k-th neighbour of any of its queries can be. Only vectors within that bound
-are sent to the group, in blocks; each block is searched on its own and the best
+are sent to the group, in as many blocks as they fill; each block is searched on its own and the best
 results are merged. Bounds only save work: results are exact for any data.
 """
 
@@ -21,6 +21,8 @@ from .storage import stored
 
 #: Queries around one pivot, and vectors in one block, on average.
 GROUP_QUERIES, BLOCK_VECTORS = 512, 8192
+#: Their distances and summaries are held by the driver and every task. With more queries, groups grow and are split.
+MAX_PIVOTS = 1024
 
 
 def scaled(vector: Column, scale: float) -> Column:
@@ -43,9 +45,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "id", vec
         )
     )
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    total, queries, width, longest = rows.agg(
-        F.count("*"), F.count_if("asks"), F.max(F.size("v")), F.max(square)
-    ).first()
+    queries, width, longest = rows.agg(F.count_if("asks"), F.max(F.size("v")), F.max(square)).first()
     kind = dict(rows.dtypes)["id"]
     schema = f"query_id {kind}, id {kind}, score double"
     if not queries:
@@ -63,7 +63,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "id", vec
         rest = np.sqrt(np.maximum(longest - (table**2).sum(axis=1), 0))
         return np.column_stack([table, np.where(query, 0, rest)])
 
-    groups = math.ceil(queries / GROUP_QUERIES)
+    groups = min(math.ceil(queries / GROUP_QUERIES), MAX_PIVOTS)
     chosen = rows.where("asks").orderBy(F.xxhash64("id")).limit(groups).select("v").toPandas()["v"]
     pivots = lifted(matrix(chosen), np.ones(len(chosen), bool))
 
@@ -78,9 +78,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "id", vec
         return pd.DataFrame({"pivot": best.astype("int32"), "distance": far[np.arange(len(far)), best]})
 
     placed = rows.select("asks", nearest("v", "asks").alias("at")).select("asks", "at.*")
-    reach = np.zeros(len(pivots))
-    for r in placed.where("asks").groupBy("pivot").agg(F.max("distance").alias("far")).collect():
-        reach[r["pivot"]] = r["far"]
+    reach, members = np.zeros(len(pivots)), np.zeros(len(pivots))
+    for r in placed.where("asks").groupBy("pivot").agg(F.max("distance").alias("far"), F.count("*").alias("n")).collect():
+        reach[r["pivot"]], members[r["pivot"]] = r["far"], r["n"]
     # The summary of a cell: its vectors nearest to the pivot, one more than asked for, as a query may be among them.
     all_rows = rows.select(nearest("v", F.lit(False)).alias("at")).select("at.*")
     order = Window.partitionBy("pivot").orderBy("distance")
@@ -92,25 +92,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "id", vec
             upper = sorted(reach[i] + between[i, c["pivot"]] + c["distance"] for c in closest)
             bounds[i] = reach[i] + upper[k]
     bounds = bounds * (1 + 1e-9) + 1e-6 * math.sqrt(longest + 1)  # for rounding
+    bounds[members == 0] = -1
 
     @F.pandas_udf("array<int>")
     def needed_by(v: pd.Series) -> pd.Series:
         near = distances(lifted(matrix(v), np.zeros(len(v), bool))) <= bounds
         return pd.Series([np.flatnonzero(row).astype("int32") for row in near])
 
-    blocks = math.ceil(total / BLOCK_VECTORS)
-    asked = rows.where("asks").select("id", "v", nearest("v", "asks")["pivot"].alias("pivot"))
+    needed = rows.select("id", "v", F.explode(needed_by("v")).alias("pivot"))
+    sizes = np.ones(len(pivots))
+    for r in needed.groupBy("pivot").count().collect():
+        sizes[r["pivot"]] = r["count"]
+
+    def shares(counts: np.ndarray, most: int) -> Column:
+        """Into how many shares of about ``most`` rows a group is split."""
+        return F.get(F.lit([max(1, math.ceil(n / most)) for n in counts]), F.col("pivot"))
+
+    def every(number: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), number - 1))
+
     # A crowded group is split, so that no task gets more than a few groups' worth of queries.
-    parts = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, groups // 4))).cast("int")
-    asked = asked.select("id", "v", "pivot", parts.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    used = asked.select("pivot", "part").distinct()
-    data = (
-        rows.select("id", "v", F.explode(needed_by("v")).alias("pivot"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-        .join(used, "pivot")
-        .select("id", "v", "pivot", "part", "block")
-        .toDF("id", "v", "pivot", "part", "block")
+    parts, blocks = shares(members, 4 * GROUP_QUERIES), shares(sizes, BLOCK_VECTORS)
+    asked = (
+        rows.where("asks")
+        .select("id", "v", nearest("v", "asks")["pivot"].alias("pivot"))
+        .select("id", "v", "pivot", F.pmod(F.xxhash64("id", F.lit(1)), parts).cast("int").alias("part"), every(blocks).alias("block"))
     )
+    data = needed.select("id", "v", "pivot", every(parts).alias("part"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scarcity.llm import centroids
+from scarcity.llm import centroids, vector_search
 from scarcity.llm.learned_index import Learning, balanced_parts, nearest_neighbours, neighbour_graph
 
 # Made-up rows without a usable vector.
@@ -99,3 +99,24 @@ def test_parts_are_balanced_and_follow_the_links():
     part = balanced_parts(graph, 6)
     assert np.bincount(part).max() <= 42
     assert (part[graph] == part[:, None]).mean() > 0.9
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_exact_search_over_many_groups_and_blocks(spark, monkeypatch, hot):
+    """Bounds, split groups and blocks change nothing, also if a third of all vectors are equal."""
+    for name, value in {"GROUP_QUERIES": 5, "BLOCK_VECTORS": 40, "MAX_PIVOTS": 6}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    r = np.random.default_rng(3)
+    centres = r.normal(size=(8, 6)) * 60
+    table = np.floor(centres[r.integers(0, 8, 900)] + r.normal(size=(900, 6)) * 4)
+    if hot:
+        table[::3] = table[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "id long, vector array<double>")
+    found = {}
+    for row in vector_search.top_k(vectors, F.col("id") % 7 == 0, k=4).collect():
+        found.setdefault(row["query_id"], []).append((row["rank"], row["id"], row["score"]))
+    scores = table @ table.T
+    for q in range(0, 900, 7):
+        best = sorted((-scores[q, i], i) for i in range(900) if i != q)[:4]
+        assert sorted(found.pop(q)) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert not found
