@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .texts import let, word_count
+from .texts import let, packed, unpacked, word_count
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -202,5 +202,6 @@ def clean(
     docs: DataFrame, rules: Rules = Rules(), key: str = "doc_id", host: str = "source", text: str = "text"
 ) -> DataFrame:
     """The documents that pass the rules, without their boilerplate lines."""
-    judged = judge(docs, rules, key, host, text).where("kept")
-    return judged.withColumn(text, without_boilerplate(F.col(text), F.col("boilerplate"))).select(*docs.columns)
+    used = (key, host, text)
+    judged = judge(packed(docs, *used), rules, *used).where("kept")
+    return unpacked(judged.withColumn(text, without_boilerplate(F.col(text), F.col("boilerplate"))), docs, *used)
