@@ -52,7 +52,10 @@ def resolve_unmatched_codes(E: DataFrame, products: DataFrame) -> DataFrame:
     each product that it could mean.
 
     With equal digits a product always counts; with one typing error only if the drug is the
-    same: the name on some notice begins with a name of the product. Unreadable codes have no row."""
+    same: the name on some notice begins with a name of the product. Unreadable codes have no row.
+
+    Every form of every product takes part, many times what the catalogue's files let the planner
+    expect, so these joins ask for a shuffle: nothing here is small enough to send to every worker."""
     unmatched = E.where("product_ndc IS NULL AND package_ndc IS NOT NULL")
     # Repeated notices are counted before anything else, so a hot code is a few rows from here on.
     names = unmatched.groupBy("package_ndc", F.lower(F.trim("shortage_generic_name")).alias("name")).count()
@@ -63,21 +66,19 @@ def resolve_unmatched_codes(E: DataFrame, products: DataFrame) -> DataFrame:
         .where("digits IS NOT NULL")
     )
     listed = products.select("product_ndc", _nine(F.col("product_ndc"), PRODUCT_CODE).alias("listed")).where("listed IS NOT NULL").distinct()
-    exact = F.array("digits")
-    asked = codes.select("package_ndc", "digits", F.explode(F.concat(exact, _without_one(F.col("digits")), _swapped(F.col("digits")))).alias("form"))
+    forms = F.array_distinct(F.concat(F.array("digits"), _without_one(F.col("digits")), _swapped(F.col("digits"))))
+    asked = codes.select("package_ndc", "notices", "digits", F.explode(forms).alias("form"))
     known = listed.select("product_ndc", "listed", F.explode(F.concat(F.array("listed"), _without_one(F.col("listed")))).alias("form"))
-    pairs = asked.join(known, "form").select(
-        "package_ndc", "product_ndc", F.when(F.col("digits") == F.col("listed"), 0).otherwise(1).alias("errors")
-    ).distinct()
+    # Equal digits are also equal without any one of them; the whole form alone makes each pair come once.
+    pairs = asked.join(known.hint("merge"), "form").where("form = digits OR digits <> listed")
     drug = products.select("product_ndc", F.lower(F.trim("generic_name")).alias("drug")).where("drug <> ''").distinct()
-    same = (
-        pairs.join(drug, "product_ndc")
-        .join(names.select("package_ndc", "name"), "package_ndc")
-        .where(F.startswith("name", "drug"))
-        .select("package_ndc", "product_ndc", F.lit(True).alias("same"))
-        .distinct()
-    )
-    judged = pairs.join(same, ["package_ndc", "product_ndc"], "left").where("errors = 0 OR same")
-    return judged.join(codes, "package_ndc").select(
-        "package_ndc", "product_ndc", "errors", F.coalesce("same", F.lit(False)).alias("same_drug"), "notices"
+    same = F.coalesce(F.bool_or(F.startswith("name", "drug")), F.lit(False))
+    return (
+        pairs.select("package_ndc", "product_ndc", F.when(F.col("digits") == F.col("listed"), 0).otherwise(1).alias("errors"), "notices")
+        .join(drug.hint("merge"), "product_ndc", "left")
+        .join(names.select("package_ndc", "name").hint("merge"), "package_ndc")
+        .groupBy("package_ndc", "product_ndc", "errors", "notices")
+        .agg(same.alias("same_drug"))
+        .where("errors = 0 OR same_drug")
+        .select("package_ndc", "product_ndc", "errors", "same_drug", "notices")
     )

@@ -50,3 +50,19 @@ def test_a_failing_step_publishes_nothing(spark, tmp_path, monkeypatch):
     steps = {r["step"]: r["outcome"] for r in jobs.end_to_end_refresh(spark, folder, store.root).collect()}
     assert (steps["publish"], steps["enrich"], steps["publish_views"]) == ("done", "failed", "skipped")
     assert store.current_id(refresh.STAGED) is None and store.current_id(refresh.ENRICHED) is None
+
+
+def test_unmatched_codes_are_looked_up_without_copying_the_catalogue_to_every_worker(spark, tmp_path):
+    products = [
+        product("0011-0001", "Acme", None, "NDA", ["ORAL"], "RX", [("0011-0001-01", "1 KIT")], generic="Alpha"),
+        product("0011-0002", "Acme", None, "NDA", ["ORAL"], "RX", [("0011-0002-01", "1 KIT")], generic="Beta"),
+    ]
+    notices = [
+        notice("00011000109", "alpha citrate", "Acme", "Current", "20240101", "20240111"),
+        notice("00011000109", None, "Acme", "Current", "20240101", "20240112"),
+        notice("0011-0020-01", "beta", "Acme", "Current", "20240101", "20240111"),
+        notice("0011-0001-01", "alpha", "Acme", "Current", "20240101", "20240111"),
+    ]
+    found = jobs.resolve_unmatched_codes(spark, write_tables(spark, str(tmp_path / "raw"), products, notices))
+    assert rows(found) == [("00011000109", "0011-0001", 0, True, 2), ("0011-0020-01", "0011-0002", 1, True, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
