@@ -183,9 +183,9 @@ def published_objects(store: SnapshotStore) -> DataFrame:
     view is published by name: its rows are those of its definition over the stored
     enriched table."""
     E = store.read(ENRICHED, ENRICHED_TABLE, SHORTAGES_WITH_NDC)
-    found = [
-        (name, "table", "exists", store.read(kind, name)) for kind in (STAGED, ENRICHED) for name in store.tables(kind)
-    ]
+    found = [(name, "table", "exists", store.read(STAGED, name)) for name in store.tables(STAGED)]
+    # Without notices the enriched table, partitioned by status, has no files that tell its columns.
+    found += [(name, "table", "exists", E) for name in store.tables(ENRICHED)]
     found += [(name, "view", "available", reports.VIEWS[name](E)) for name in store.tables(VIEWS)]
     counts = store.spark.createDataFrame([], "object_name string, kind string, status string, row_count bigint")
     for name, kind, status, rows in found:
