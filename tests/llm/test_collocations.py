@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scarcity.llm.collocations import Mining, _Hashes, chunks, collocations
+from scarcity.llm.collocations import Mining, _Hashes, chunks, collocations, parse
 
 
 def plain(rows, how):
@@ -64,3 +64,9 @@ def test_equal_passages_fall_into_equal_chunks():
     one, other = (list(chunks(f"{start} {passage}".encode(), 4, _Hashes())) for start in ("a start", "quite another start"))
     assert len(one) > 20 and one[1:] == other[1:]
     assert sum(own for _, own in one) == 2002
+
+
+def test_words_are_counted_while_texts_are_cut(spark):
+    texts = spark.createDataFrame([("en", "One two, one")] * 3 + [("de", "two")], "lang string, text string")
+    found = parse(texts, 4).where("own = 0").select("lang", "chunk", "copies").collect()
+    assert sorted((r[0], bytes(r[1]), r[2]) for r in found) == [("de", b"two", 1), ("en", b"one", 6), ("en", b"two", 3)]
