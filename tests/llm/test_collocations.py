@@ -4,9 +4,21 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from scarcity.llm.collocations import Mining, _Hashes, chunks, collocations, parse
+from scarcity.llm.collocations import (
+    Mining,
+    _Hashes,
+    _Packing,
+    chunks,
+    collocations,
+    contexts,
+    frequent_beginnings,
+    parse,
+    with_prints,
+)
 
 
 def plain(rows, how):
@@ -70,3 +82,34 @@ def test_words_are_counted_while_texts_are_cut(spark):
     texts = spark.createDataFrame([("en", "One two, one")] * 3 + [("de", "two")], "lang string, text string")
     found = parse(texts, 4).where("own = 0").select("lang", "chunk", "copies").collect()
     assert sorted((r[0], bytes(r[1]), r[2]) for r in found) == [("de", b"two", 1), ("en", b"one", 6), ("en", b"two", 3)]
+
+
+def test_each_place_is_told_once(spark):
+    r = random.Random(5)
+    text = " ".join(r.choice("abcdefgh") for _ in range(3000))  # made-up words, all pairs of them frequent
+    dictionary = parse(spark.createDataFrame([("en", text)], "lang string, text string"), 4).cache()
+    words = with_prints(dictionary.where("own = 0").selectExpr("lang", "chunk as phrase", "copies as f"))
+    packing = _Packing(words.toPandas()["print"].to_numpy(), 5)
+    rows = contexts(dictionary.where("own > 0"), packing).toPandas()
+    assert rows["f"].sum() == 2999 and len(rows) <= 2999
+    sizes = (np.array(packing.unpacked(rows)) > 0).sum(axis=0).tolist()
+    assert sorted(sizes)[:4] == [2, 3, 4, 5]  # only the end of the text cuts contexts short
+
+
+def test_phrases_that_span_batches_are_counted_whole(spark):
+    packing = _Packing(np.array([10, 20, 30]), 3)
+    places = [[1, 2, 0], [1, 2, 3], [1, 2, 3], [1, 3, 0], [2, 2, 2], [2, 2, 2]] * 120_000
+    numbers = np.array(places + [[0, 0, 0]]).ravel()
+    rows = pd.DataFrame(dict(zip(packing.columns, packing.packed(numbers, np.arange(0, len(numbers) - 3, 3)), strict=True)))
+    found = frequent_beginnings(spark.createDataFrame(rows.assign(f=1)), packing, 130_000).collect()
+    assert {tuple(r["prints"]): r["f"] for r in found} == {(10, 20): 360_000, (10, 20, 30): 240_000, (20, 20): 240_000, (20, 20, 20): 240_000}
+
+
+@pytest.mark.parametrize("size, columns", [(10, 1), (100_000, 2), (3_000_000, 3)])
+def test_packed_contexts_come_back(size, columns):
+    packing = _Packing(np.arange(size), 5)
+    numbers = np.array([size, 1, 2, size - 1, 3, 0, 4, 5, 0, 0, 0, 0, 0])
+    packed = packing.packed(numbers, np.array([0, 2, 6]))
+    assert len(packed) == columns
+    rows = pd.DataFrame(dict(zip(packing.columns, packed, strict=True)))
+    assert np.transpose(packing.unpacked(rows)).tolist() == [[size, 1, 2, size - 1, 3], [2, size - 1, 3, 0, 0], [4, 5, 0, 0, 0]]
